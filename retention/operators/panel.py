@@ -339,6 +339,7 @@ def sequence_features(clean: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         F.col("churn"),
         (F.col("prior_rows") + F.col("pos")).cast("int").alias("seq"),
         prev_amount.alias("prev_transaction"),
+        prev_plan.alias("prev_plan_type"),
         inactive.alias("inactive_months"),
         _mean_of_amounts(short, fill).alias("rolling_avg_3m"),
         _mean_of_amounts(long_, fill).alias("rolling_avg_6m"),

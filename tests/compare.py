@@ -74,7 +74,7 @@ def diff(spark_df, con, sql: str, key: list[str] | None = None, rel: float = 1e-
     """Differences between a Spark result and the reference SQL (empty when equal)."""
     columns = spark_df.columns
     got = spark_df.toPandas()
-    want = con.execute(sql).to_arrow_table().to_pandas(date_as_object=True)
+    want = con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
     problems = []
     if list(want.columns) != columns:
         problems.append(f"columns differ: {list(want.columns)} vs {columns}")
