@@ -154,49 +154,57 @@ def neighbours(instances: DataFrame, profile: Profile, settings: Settings, block
 
     ``instances`` has ``row_id`` and the 13 ``filled_*`` values. Work is split
     into blocks of samples per instance, so one instance never sits in one task.
+    The generator captures only plain data (bin ids, cut points, frequencies and
+    the tabulated inverse CDFs), so Python workers need nothing but NumPy.
     """
-    samples, seed = settings.lime_samples, settings.seed
+    samples, seed, grid = settings.lime_samples, settings.seed, _GRID
     blocks = max(1, math.ceil(samples / block))
-    feature_bins = {
-        f: (
-            np.array([b["bin"] for b in bins], dtype=np.int64),
-            np.cumsum([b["freq"] for b in bins]),
-            profile.tables[f],
+    names = list(FEATURES)
+    value_cols = [filled(f) for f in FEATURES]
+    plan = []
+    for f in FEATURES:
+        bins = profile.bins[f]
+        plan.append(
+            (
+                np.array([b["bin"] for b in bins], dtype=np.int64),
+                np.cumsum([b["freq"] for b in bins]),
+                profile.tables[f],
+                [b["upper"] for b in bins[:-1]],
+            )
         )
-        for f, bins in profile.bins.items()
-        if bins
-    }
 
     def generate(batches):
         for pdf in batches:
             out = []
-            for row in pdf.itertuples(index=False):
-                rid, blk = int(row.row_id), int(row.block)
+            for row in pdf.to_dict("records"):
+                rid, blk = int(row["row_id"]), int(row["block"])
                 start, stop = blk * block, min(samples, (blk + 1) * block)
                 n = stop - start
-                rng = np.random.default_rng([seed, rid & 0x7FFFFFFF, rid >> 31, blk])
+                if n <= 0:
+                    continue
+                rng = np.random.default_rng([seed, rid & 0x7FFFFFFF, (rid >> 31) & 0x7FFFFFFF, blk])
                 frame = {"row_id": np.full(n, rid, dtype=np.int64), "sample": np.arange(start, stop, dtype=np.int32)}
-                for f in FEATURES:
-                    ids, cum, tables = feature_bins[f]
-                    own_value = float(getattr(row, filled(f)))
-                    own_bin = profile.bin_of(f, own_value)
+                idx = np.arange(n)
+                for name, col, (ids, cum, tables, cuts) in zip(names, value_cols, plan):
+                    own_value = float(row[col])
+                    own_bin = int(sum(1 for c in cuts if c < own_value))
                     pick = np.minimum(np.searchsorted(cum / cum[-1], rng.random(n), side="right"), len(ids) - 1)
-                    level = rng.random(n) * _GRID
+                    level = rng.random(n) * grid
                     lo = np.floor(level).astype(np.int64)
                     frac = level - lo
                     t = tables[pick]
-                    vals = t[np.arange(n), lo] * (1 - frac) + t[np.arange(n), np.minimum(lo + 1, _GRID)] * frac
-                    bins_drawn = ids[pick]
+                    vals = t[idx, lo] * (1 - frac) + t[idx, np.minimum(lo + 1, grid)] * frac
+                    drawn = ids[pick].copy()
                     if start == 0:
-                        vals[0], bins_drawn[0] = own_value, own_bin
-                    frame[filled(f)] = vals
-                    frame[f"bin_{f}"] = bins_drawn.astype(np.int32)
-                    frame[f"z_{f}"] = (bins_drawn == own_bin).astype(np.int32)
+                        vals[0], drawn[0] = own_value, own_bin
+                    frame[col] = vals
+                    frame[f"bin_{name}"] = drawn.astype(np.int32)
+                    frame[f"z_{name}"] = (drawn == own_bin).astype(np.int32)
                 out.append(pd.DataFrame(frame))
             if out:
                 yield pd.concat(out, ignore_index=True)
 
-    work = instances.select("row_id", *[filled(f) for f in FEATURES]).withColumn(
+    work = instances.select("row_id", *value_cols).withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     )
     work = work.repartition("row_id", "block")
@@ -237,24 +245,6 @@ def moments(scored: DataFrame, settings: Settings) -> DataFrame:
     return scored.groupBy("row_id").agg(*aggs)
 
 
-def _ridge(s0, sx, sxx, sy, sxy, syy, alpha, cols):
-    xbar, ybar = sx[cols] / s0, sy / s0
-    a = sxx[np.ix_(cols, cols)] - s0 * np.outer(xbar, xbar) + alpha * np.eye(len(cols))
-    b = sxy[cols] - s0 * xbar * ybar
-    beta = np.linalg.solve(a, b)
-    intercept = ybar - xbar @ beta
-    sse = (
-        syy
-        - 2 * (intercept * sy + beta @ sxy[cols])
-        + intercept**2 * s0
-        + 2 * intercept * beta @ sx[cols]
-        + beta @ sxx[np.ix_(cols, cols)] @ beta
-    )
-    sst = syy - s0 * ybar**2
-    r2 = 1 - sse / sst if sst > 0 else 0.0
-    return beta, intercept, r2
-
-
 EXPLANATION_SCHEMA = T.StructType(
     [
         T.StructField("row_id", T.LongType()),
@@ -268,9 +258,33 @@ EXPLANATION_SCHEMA = T.StructType(
 
 
 def solve(moment_rows: DataFrame, settings: Settings, k: int) -> DataFrame:
-    """Selection fit (all features) then final fit on the k strongest, per instance."""
+    """Selection fit (all features) then final fit on the k strongest, per instance.
+
+    Weighted ridge with an unpenalised intercept, from moment sums:
+    centre by the weighted means, solve (Xc' W Xc + alpha I) b = Xc' W yc,
+    and score R^2 with the same weights.
+    """
     d = len(FEATURES)
+    names = list(FEATURES)
     sel_alpha, final_alpha = settings.lime_selection_alpha, settings.lime_final_alpha
+    columns = [f.name for f in EXPLANATION_SCHEMA.fields]
+
+    def ridge(s0, sx, sxx, sy, sxy, syy, alpha, cols):
+        xbar, ybar = sx[cols] / s0, sy / s0
+        a = sxx[np.ix_(cols, cols)] - s0 * np.outer(xbar, xbar) + alpha * np.eye(len(cols))
+        b = sxy[cols] - s0 * xbar * ybar
+        beta = np.linalg.solve(a, b)
+        intercept = ybar - xbar @ beta
+        sse = (
+            syy
+            - 2 * (intercept * sy + beta @ sxy[cols])
+            + intercept**2 * s0
+            + 2 * intercept * (beta @ sx[cols])
+            + beta @ sxx[np.ix_(cols, cols)] @ beta
+        )
+        sst = syy - s0 * ybar**2
+        r2 = 1 - sse / sst if sst > 0 else 0.0
+        return beta, intercept, r2
 
     def fit(batches):
         for pdf in batches:
@@ -284,13 +298,13 @@ def solve(moment_rows: DataFrame, settings: Settings, k: int) -> DataFrame:
                     for kk in range(j, d):
                         sxx[j, kk] = sxx[kk, j] = r[f"sxx_{j}_{kk}"]
                 everything = list(range(d))
-                coef, _, _ = _ridge(s0, sx, sxx, sy, sxy, syy, sel_alpha, everything)
+                coef, _, _ = ridge(s0, sx, sxx, sy, sxy, syy, sel_alpha, everything)
                 order = sorted(everything, key=lambda j: (-abs(coef[j]), j))[:k]
-                beta, intercept, r2 = _ridge(s0, sx, sxx, sy, sxy, syy, final_alpha, order)
-                local = intercept + float(np.sum(beta))
+                beta, intercept, r2 = ridge(s0, sx, sxx, sy, sxy, syy, final_alpha, order)
+                local = float(intercept + np.sum(beta))
                 for j, b in zip(order, beta):
-                    out.append((int(r["row_id"]), FEATURES[j], float(b), float(intercept), float(r2), local))
-            yield pd.DataFrame(out, columns=[f.name for f in EXPLANATION_SCHEMA.fields])
+                    out.append((int(r["row_id"]), names[j], float(b), float(intercept), float(r2), local))
+            yield pd.DataFrame(out, columns=columns)
 
     return moment_rows.mapInPandas(fit, EXPLANATION_SCHEMA)
 
@@ -300,14 +314,26 @@ def conditions(instances: DataFrame, profile: Profile) -> DataFrame:
     schema = T.StructType(
         [T.StructField("row_id", T.LongType()), T.StructField("feature", T.StringType()), T.StructField("condition", T.StringType())]
     )
+    # Per feature: name, value column, and (bin, lower, upper) of its non-empty bins.
+    bounds = [(f, filled(f), [(b["bin"], b["lower"], b["upper"]) for b in profile.bins[f]]) for f in FEATURES]
 
     def describe(batches):
         for pdf in batches:
-            rows = [
-                (int(r["row_id"]), f, profile.condition(f, float(r[filled(f)])))
-                for r in pdf.to_dict("records")
-                for f in FEATURES
-            ]
+            rows = []
+            for r in pdf.to_dict("records"):
+                for name, col, bins in bounds:
+                    value = float(r[col])
+                    cuts = [upper for _, _, upper in bins[:-1]]
+                    own = sum(1 for c in cuts if c < value)
+                    ids = [b for b, _, _ in bins]
+                    pos = ids.index(own) if own in ids else 0
+                    if pos == 0:
+                        text = f"{name} <= {bins[0][2]:.2f}"
+                    elif pos == len(bins) - 1:
+                        text = f"{name} > {bins[-1][1]:.2f}"
+                    else:
+                        text = f"{bins[pos][1]:.2f} < {name} <= {bins[pos][2]:.2f}"
+                    rows.append((int(r["row_id"]), name, text))
             yield pd.DataFrame(rows, columns=["row_id", "feature", "condition"])
 
     return instances.select("row_id", *[filled(f) for f in FEATURES]).mapInPandas(describe, schema)
