@@ -49,28 +49,80 @@ def panel_rows(panel: DataFrame) -> DataFrame:
     )
 
 
+def hot_customer_flag(rows: DataFrame, settings: Settings) -> Column | DataFrame:
+    """Which customers have their history split by day (and row-id bucket within a day).
+
+    Customers with at least ``hot_customer_rows`` rows are found by a partial
+    aggregation over the customer column only; there can be at most
+    rows / hot_customer_rows of them. Their ids are collected only after a
+    bounded fetch shows at most ``max_hot_customers`` of them: a short list
+    becomes an IN-set, a longer one a broadcast table. Beyond the bound every
+    customer is split by day, which is slower but equally skew-safe.
+    """
+    if settings.hot_customer_rows <= 1:
+        return F.lit(True)
+    hot = (
+        rows.groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= settings.hot_customer_rows)
+        .select("customer_id")
+    )
+    ids = [r[0] for r in hot.limit(settings.max_hot_customers + 1).collect()]
+    if len(ids) > settings.max_hot_customers:
+        return F.lit(True)
+    if len(ids) <= _INLINE_IDS:
+        return F.col("customer_id").isin(ids) if ids else F.lit(False)
+    spark = rows.sparkSession
+    return F.broadcast(spark.createDataFrame([(i, True) for i in ids], "customer_id long, hot boolean"))
+
+
+# Largest hot-customer list applied as an IN-set rather than a broadcast table.
+_INLINE_IDS = 10_000
+
+
 def clean_panel(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per row_id with a known customer, partitioned by segment.
+    """One row per row_id with a known customer, partitioned by segment and ready for windows.
 
-    Non-finite amounts become NULL; re-delivered copies of a row are dropped.
+    Non-finite amounts become NULL; re-delivered copies (same row_id) are
+    dropped. Rows are shuffled once, on the segment key: the whole history for
+    ordinary customers, (day, row-id bucket) pieces for very large ones.
     """
     rows = panel_rows(panel).where(F.col("customer_id").isNotNull() & F.col("row_id").isNotNull())
-    rows = rows.withColumns(
-        {
-            "seg_day": F.coalesce(F.unix_date("date"), F.lit(NULL_DAY)),
-            "seg_bucket": F.coalesce(F.shiftright("row_id", settings.segment_bits), F.lit(0).cast("long")),
-        }
+    flag = hot_customer_flag(rows, settings)
+    if isinstance(flag, DataFrame):
+        rows = rows.join(flag, "customer_id", "left")
+        fine = F.coalesce(F.col("hot"), F.lit(False))
+    else:
+        fine = flag
+    day_key = F.coalesce(F.unix_date("date"), F.lit(NULL_DAY))
+    bucket = F.coalesce(F.shiftright("row_id", settings.segment_bits), F.lit(0).cast("long"))
+    rows = rows.select(
+        "customer_id",
+        F.when(fine, day_key).otherwise(F.lit(0)).alias("seg_day"),
+        F.when(fine, bucket).otherwise(F.lit(0).cast("long")).alias("seg_bucket"),
+        day_key.alias("day_key"),
+        "row_id",
+        "date",
+        "issuing_date",
+        "transaction_amount",
+        "plan_type",
+        "churn",
     )
     # The payload travels as one struct so that every consumer of the shuffled
     # rows needs the same columns and the exchange is planned once and reused.
-    payload = [c for c in rows.columns if c not in SEGMENT_KEYS and c != "row_id"]
-    deduped = (
-        rows.select(*SEGMENT_KEYS, "row_id", F.struct(*payload).alias("r"))
-        .repartition(*SEGMENT_KEYS)
-        .groupBy(*SEGMENT_KEYS, "row_id")
-        .agg(F.first("r").alias("r"))
+    payload = ["date", "issuing_date", "transaction_amount", "plan_type", "churn"]
+    keys = [*SEGMENT_KEYS, "day_key", "row_id"]
+    shuffled = rows.select(*keys, F.struct(*payload).alias("r")).repartition(*SEGMENT_KEYS)
+    # Copies are neighbours in (day, row_id) order: keep the first of each run.
+    previous = F.lag("row_id").over(_segment_order())
+    deduped = shuffled.withColumn("_prev", previous).where(
+        F.col("_prev").isNull() | (F.col("_prev") != F.col("row_id"))
     )
-    return deduped.select(*SEGMENT_KEYS, "row_id", *[F.col("r")[c].alias(c) for c in payload])
+    return deduped.select(*keys, *[F.col("r")[c].alias(c) for c in payload])
+
+
+def _segment_order():
+    return Window.partitionBy(*SEGMENT_KEYS).orderBy("day_key", "row_id")
 
 
 def _hist_entry() -> Column:
@@ -81,33 +133,42 @@ def _hist_entry() -> Column:
     )
 
 
-def ordered_rows(clean: DataFrame) -> DataFrame:
-    """Within-segment positions, local history and local running sums (no shuffle)."""
-    w = Window.partitionBy(*SEGMENT_KEYS).orderBy("row_id")
+def ordered_rows(clean: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Within-segment positions, previous row, sliding sums and running sums.
+
+    All native window functions over one sort of the segment-partitioned rows;
+    the first rows of a segment are completed later from the segment's carry.
+    """
+    w = _segment_order()
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*SEGMENT_KEYS)
-    by_plan = Window.partitionBy(*SEGMENT_KEYS, "plan_type")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    short = w.rowsBetween(-(settings.short_window - 1), Window.currentRow)
+    long_ = w.rowsBetween(-(settings.long_window - 1), Window.currentRow)
     amt = F.col("transaction_amount")
     return clean.withColumns(
         {
             "pos": F.row_number().over(w),
             "seg_rows": F.count(F.lit(1)).over(whole),
-            "local_hist": F.collect_list(_hist_entry()).over(w.rowsBetween(-_TAIL, Window.currentRow)),
+            "lag_amt": F.lag(amt).over(w),
+            "lag_date": F.lag("date").over(w),
+            "lag_plan": F.lag("plan_type").over(w),
+            "short_sum": F.sum(amt).over(short),
+            "short_known": F.count(amt).over(short),
+            "long_sum": F.sum(amt).over(long_),
+            "long_known": F.count(amt).over(long_),
             "local_sum": F.sum(amt).over(running),
             "local_nulls": F.sum(amt.isNull().cast("long")).over(running),
-            "plan_pos": F.row_number().over(by_plan.orderBy("row_id")),
-            "plan_n": F.count(F.lit(1)).over(by_plan),
         }
     )
 
 
-def segment_summary(rows: DataFrame) -> DataFrame:
+def segment_summary(rows: DataFrame, tail: int = _TAIL) -> DataFrame:
     """One row per segment with mergeable partial statistics of its rows.
 
     Computed on the segment-partitioned rows, so it adds no shuffle.
     """
     amt, plan = F.col("transaction_amount"), F.col("plan_type")
-    order_key = F.struct("seg_day", "row_id", plan.alias("plan"))
+    order_key = F.struct("day_key", "row_id", plan.alias("plan"))
     tail_entry = F.struct(F.col("pos"), _hist_entry().alias("entry"))
     return rows.groupBy(*SEGMENT_KEYS).agg(
         F.count(F.lit(1)).alias("seg_n"),
@@ -126,26 +187,23 @@ def segment_summary(rows: DataFrame) -> DataFrame:
         F.count_if(plan == F.lit(PLAN_PREMIUM)).alias("seg_premium"),
         F.count_if(plan == F.lit(PLAN_STANDARD)).alias("seg_standard"),
         F.count_if(plan == F.lit(PLAN_BASIC)).alias("seg_basic"),
-        F.collect_list(
-            F.when((F.col("plan_pos") == 1) & plan.isNotNull(), F.struct(plan.alias("plan"), F.col("plan_n").alias("n")))
-        ).alias("seg_plans"),
-        F.array_sort(F.collect_list(F.when(F.col("pos") > F.col("seg_rows") - F.lit(_TAIL), tail_entry))).alias(
+        F.array_sort(F.collect_list(F.when(F.col("pos") > F.col("seg_rows") - F.lit(tail), tail_entry))).alias(
             "tail"
         ),
     )
 
 
-def plan_counts(summary: DataFrame) -> DataFrame:
+def plan_counts(rows: DataFrame) -> DataFrame:
     """Per-customer plan mode and number of distinct non-null plans.
 
     The mode is the plan on the most rows; ties go to the smallest value in
-    code-point order. Both aggregations combine map-side, so a customer with a
-    huge history costs one small row per task.
+    code-point order. Counting combines map-side, so a customer with a huge
+    history costs one small row per task and plan.
     """
     per_plan = (
-        summary.select("customer_id", F.explode("seg_plans").alias("p"))
-        .groupBy("customer_id", F.col("p.plan").alias("plan"))
-        .agg(F.sum("p.n").alias("n"))
+        rows.where(F.col("plan_type").isNotNull())
+        .groupBy("customer_id", F.col("plan_type").alias("plan"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     return per_plan.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_plans"),
@@ -177,7 +235,7 @@ PROFILE_COLUMNS = [
 ]
 
 
-def segment_carries(summary: DataFrame) -> DataFrame:
+def segment_carries(summary: DataFrame, plans: DataFrame, tail: int = _TAIL) -> DataFrame:
     """Per segment: what its rows need from the rest of the customer's history.
 
     * carries from earlier segments: rows, amount sum and null count before the
@@ -195,13 +253,13 @@ def segment_carries(summary: DataFrame) -> DataFrame:
     w = Window.partitionBy("customer_id").orderBy("seg_day", "seg_bucket")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("customer_id")
-    recent = F.flatten(F.collect_list(F.transform("tail", lambda t: t["entry"])).over(w.rowsBetween(-_TAIL, -1)))
-    totals = summary.join(plan_counts(summary), "customer_id", "left").select(
+    recent = F.flatten(F.collect_list(F.transform("tail", lambda t: t["entry"])).over(w.rowsBetween(-tail, -1)))
+    totals = summary.join(plans, "customer_id", "left").select(
         *SEGMENT_KEYS,
         F.coalesce(F.sum("seg_n").over(before), F.lit(0)).alias("prior_rows"),
         F.coalesce(F.sum("seg_sum").over(before), F.lit(0.0)).alias("prior_sum"),
         F.coalesce(F.sum(F.col("seg_n") - F.col("seg_amt_n")).over(before), F.lit(0)).alias("prior_nulls"),
-        F.slice(recent, F.greatest(F.size(recent) - F.lit(_TAIL - 1), F.lit(1)), _TAIL).alias("prior_tail"),
+        F.slice(recent, F.greatest(F.size(recent) - F.lit(tail - 1), F.lit(1)), tail).alias("prior_tail"),
         "seg_amt_n",
         "seg_sum",
         "seg_m2",
@@ -275,25 +333,28 @@ def customer_profile(carries: DataFrame) -> DataFrame:
 
 def panel_profile(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Raw panel -> one profile row per customer (see ``segment_carries``)."""
-    rows = ordered_rows(clean_panel(panel, settings))
-    return customer_profile(segment_carries(segment_summary(rows)))
-
-
-def _mean_of_amounts(entries: Column, fill: Column) -> Column:
-    """Mean of the (filled) non-null amounts of a history array; NULL when there is none."""
-    acc = F.aggregate(
-        entries,
-        F.struct(F.lit(0.0).alias("s"), F.lit(0).cast("long").alias("n")),
-        lambda a, e: F.when(
-            F.coalesce(e["amt"], fill).isNull(), a
-        ).otherwise(
-            F.struct(
-                (a["s"] + F.coalesce(e["amt"], fill)).alias("s"),
-                (a["n"] + F.lit(1)).alias("n"),
-            )
-        ),
-    )
-    return F.when(acc["n"] > 0, acc["s"] / acc["n"])
+    rows = ordered_rows(clean_panel(panel, settings), settings)
+    tail = settings.long_window - 1
+    return customer_profile(segment_carries(segment_summary(rows, tail), plan_counts(rows), tail))
+
+
+def _tail_sum(tail: Column, count: Column, fill: Column) -> Column:
+    """Sum of the filled amounts of the last ``count`` entries of a carried tail."""
+    recent = F.slice(tail, -count, count)
+    return F.aggregate(recent, F.lit(0.0), lambda acc, e: acc + F.coalesce(e["amt"], fill))
+
+
+def _rolling_mean(size: int, local_sum: str, local_known: str, fill: Column) -> Column:
+    """Mean of the (filled) amounts of this row and up to ``size - 1`` rows before it.
+
+    The native sliding window covers rows of the same segment; only the first
+    rows of a segment reach back into the carried tail of earlier segments.
+    """
+    in_segment = F.least(F.col("pos"), F.lit(size))
+    local = F.coalesce(F.col(local_sum), F.lit(0.0)) + (in_segment - F.col(local_known)).cast("double") * fill
+    carried = F.least(F.lit(size) - in_segment, F.size("prior_tail"))
+    from_tail = F.when(carried > 0, _tail_sum(F.col("prior_tail"), carried, fill)).otherwise(F.lit(0.0))
+    return F.when(fill.isNotNull(), (local + from_tail) / (in_segment + carried).cast("double"))
 
 
 def sequence_features(clean: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -306,22 +367,22 @@ def sequence_features(clean: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     features. Rows shuffle once (in ``clean_panel``); everything else moves
     segment- or customer-sized rows.
     """
-    rows = ordered_rows(clean)
-    carries = segment_carries(segment_summary(rows))
+    tail = settings.long_window - 1
+    rows = ordered_rows(clean, settings)
+    carries = segment_carries(segment_summary(rows, tail), plan_counts(rows), tail)
     joined = rows.join(carries, SEGMENT_KEYS)
 
     fill, mode = F.col("fill_amount"), F.col("plan_mode")
     amount = F.coalesce(F.col("transaction_amount"), fill)
     plan = F.coalesce(F.col("plan_type"), mode)
-    hist = F.concat(F.col("prior_tail"), F.col("local_hist"))
-    size = F.size(hist)
-    prev = F.when(size >= 2, F.element_at(hist, -2))
-    prev_amount = F.when(prev.isNotNull(), F.coalesce(prev["amt"], fill))
-    prev_plan = F.when(prev.isNotNull(), F.coalesce(prev["plan"], mode))
-    gap_days = F.datediff(F.col("date"), prev["date"])
+    first_in_segment = F.col("pos") == 1
+    last_carried = F.try_element_at(F.col("prior_tail"), F.lit(-1))
+    has_prev = ~first_in_segment | (F.size("prior_tail") > 0)
+    prev_amount = F.when(has_prev, F.coalesce(F.when(first_in_segment, last_carried["amt"]).otherwise(F.col("lag_amt")), fill))
+    prev_plan = F.when(has_prev, F.coalesce(F.when(first_in_segment, last_carried["plan"]).otherwise(F.col("lag_plan")), mode))
+    prev_date = F.when(first_in_segment, last_carried["date"]).otherwise(F.col("lag_date"))
+    gap_days = F.datediff(F.col("date"), prev_date)
     inactive = F.coalesce(gap_days, F.lit(0)).cast("double") / F.lit(30.0)
-    short = F.slice(hist, F.greatest(size - F.lit(settings.short_window - 1), F.lit(1)), settings.short_window)
-    long_ = F.slice(hist, F.greatest(size - F.lit(settings.long_window - 1), F.lit(1)), settings.long_window)
     nulls_so_far = F.col("prior_nulls") + F.col("local_nulls")
     cumulative = F.when(
         amount.isNotNull(),
@@ -341,8 +402,8 @@ def sequence_features(clean: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         prev_amount.alias("prev_transaction"),
         prev_plan.alias("prev_plan_type"),
         inactive.alias("inactive_months"),
-        _mean_of_amounts(short, fill).alias("rolling_avg_3m"),
-        _mean_of_amounts(long_, fill).alias("rolling_avg_6m"),
+        _rolling_mean(settings.short_window, "short_sum", "short_known", fill).alias("rolling_avg_3m"),
+        _rolling_mean(settings.long_window, "long_sum", "long_known", fill).alias("rolling_avg_6m"),
         (prev_plan.eqNullSafe(top) & ~plan.eqNullSafe(top)).cast("int").alias("is_plan_downgraded"),
         (plan.eqNullSafe(top) & ~prev_plan.eqNullSafe(top)).cast("int").alias("is_plan_upgraded"),
         cumulative.alias("cumulative_transaction_amount"),

@@ -85,6 +85,12 @@ class Settings:
     # segment and stitched with per-segment carries, so a customer with a huge
     # history never lands in one task.
     segment_bits: int = 20
+    # Customers with at least this many rows are split by day (and row-id
+    # bucket); smaller histories are one segment each. The list of large
+    # customers is broadcast only when it has at most ``max_hot_customers``
+    # entries; beyond that every customer is split by day.
+    hot_customer_rows: int = 10_000
+    max_hot_customers: int = 1_000_000
 
     def replace(self, **changes) -> "Settings":
         return dataclasses.replace(self, **changes)

@@ -121,7 +121,7 @@ def test_segment_size_does_not_change_results(spark):
     """Splitting a customer's history into one segment per row gives the same features."""
     panel = edge_panel(spark)
     whole = P.enriched_panel(P.panel_features(panel, DEFAULTS))
-    split = P.enriched_panel(P.panel_features(panel, DEFAULTS.replace(segment_bits=0)))
+    split = P.enriched_panel(P.panel_features(panel, DEFAULTS.replace(segment_bits=0, hot_customer_rows=1)))
     a, b = _comparable(whole), _comparable(split)
     assert len(a) == len(b)
     for x, y in zip(a, b):
@@ -181,12 +181,12 @@ def _brute_force(rows):
     return out
 
 
-@pytest.mark.parametrize("bits", [0, 2, 20])
-def test_long_history_matches_sequential_reference(spark, bits):
+@pytest.mark.parametrize("bits,hot", [(0, 1), (2, 1), (20, 1), (0, 5), (20, 10**9)])
+def test_long_history_matches_sequential_reference(spark, bits, hot):
     panel = _long_history(spark)
     raw = [tuple(r) for r in panel.collect()]
     want = _brute_force(raw)
-    got = _by_row(P.panel_features(panel, DEFAULTS.replace(segment_bits=bits)))
+    got = _by_row(P.panel_features(panel, DEFAULTS.replace(segment_bits=bits, hot_customer_rows=hot)))
     assert set(got) == set(want)
     for row_id, expected in want.items():
         for column, value in expected.items():
