@@ -37,13 +37,64 @@ def long_values(train_values: DataFrame, column=filled) -> DataFrame:
     return train_values.select(F.inline(entries))
 
 
-def exact_quartiles(values: DataFrame) -> DataFrame:
-    """Per feature: n, min, max and the 25/50/75th percentiles interpolated between order statistics."""
-    return values.groupBy("feature").agg(
-        F.count("value").alias("n"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-        F.percentile("value", list(QUANTILES)).alias("q"),
+def exact_quartiles(values: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per feature: n, min, max and the quartiles interpolated between order statistics.
+
+    Exact, without gathering a feature's values in one place: a bounded
+    quantile sketch gives, for each quartile, a value bracket around the two
+    order statistics it needs; exact counts below and inside each bracket
+    verify it (widening it when a sketch falls short), and only the distinct
+    values inside a bracket are ranked.
+    """
+    spark = values.sparkSession
+    probs = list(QUANTILES)
+    base = values.groupBy("feature").agg(
+        F.count("value").alias("n"), F.min("value").alias("min"), F.max("value").alias("max")
+    )
+    margin = 3.0 / accuracy
+    while True:
+        levels = sorted({min(max(p + d, 0.0), 1.0) for p in probs for d in (-margin, margin)})
+        sketch = values.groupBy("feature").agg(F.percentile_approx("value", levels, accuracy).alias("s"))
+        brackets = []
+        for row in base.join(sketch, "feature").collect():
+            at = dict(zip(levels, row["s"]))
+            for k, p in enumerate(probs):
+                h = p * (row["n"] - 1)
+                lo, hi = math.floor(h), math.ceil(h)
+                low = at[min(max(p - margin, 0.0), 1.0)] if p - margin > 0 else row["min"]
+                high = at[min(max(p + margin, 0.0), 1.0)] if p + margin < 1 else row["max"]
+                brackets.append((row["feature"], k, lo, hi, h - lo, float(low), float(high)))
+        table = spark.createDataFrame(
+            brackets, "feature string, k int, lo long, hi long, frac double, low double, high double"
+        )
+        tagged = values.join(F.broadcast(table), "feature")
+        inside = F.col("value").between(F.col("low"), F.col("high"))
+        checks = tagged.groupBy("feature", "k", "lo", "hi").agg(
+            F.count_if(F.col("value") < F.col("low")).alias("below"),
+            F.count_if(F.col("value") <= F.col("high")).alias("upto"),
+        )
+        ok = checks.where((F.col("below") <= F.col("lo")) & (F.col("upto") > F.col("hi"))).count()
+        if ok == len(brackets) or margin >= 1.0:
+            break
+        margin = min(1.0, margin * 10)
+    counts = (
+        tagged.where(inside)
+        .groupBy("feature", "k", "lo", "hi", "frac", "value")
+        .agg(F.count(F.lit(1)).alias("c"))
+        .join(checks.select("feature", "k", "below"), ["feature", "k"])
+    )
+    order = Window.partitionBy("feature", "k").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("upto", F.col("below") + F.sum("c").over(order))
+    picked = ranked.groupBy("feature", "k", "frac").agg(
+        F.min(F.when(F.col("upto") > F.col("lo"), F.col("value"))).alias("v_lo"),
+        F.min(F.when(F.col("upto") > F.col("hi"), F.col("value"))).alias("v_hi"),
+    )
+    quartile = F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))
+    per_feature = picked.groupBy("feature").agg(
+        F.array_sort(F.collect_list(F.struct("k", quartile.alias("q")))).alias("qs")
+    )
+    return base.join(per_feature, "feature").select(
+        "feature", "n", "min", "max", F.transform("qs", lambda e: e["q"]).alias("q")
     )
 
 

@@ -130,3 +130,24 @@ def test_planted_explanations_rank_planted_features(spark):
     assert len(top) == 20
     hits = sum(1 for r in top if r["feature"] in {f3, f7, f9})
     assert hits >= 19
+
+
+def test_exact_quartiles_match_interpolated_order_statistics(spark):
+    """Quartiles of skewed data with many ties equal NumPy's linear interpolation."""
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    rows = []
+    for name, data in {
+        "ties": rng.integers(0, 4, 5000).astype(float),
+        "skewed": rng.exponential(2.0, 7000),
+        "tiny": np.array([1.0, 2.0, 3.0, 4.0]),
+        "single": np.array([7.5]),
+    }.items():
+        rows += [(name, float(v)) for v in data]
+    values = spark.createDataFrame(rows, "feature string, value double")
+    got = {r["feature"]: r["q"] for r in X.exact_quartiles(values, accuracy=200).collect()}
+    for name in ("ties", "skewed", "tiny", "single"):
+        data = np.array([v for f, v in rows if f == name])
+        want = np.percentile(data, [25, 50, 75])
+        assert got[name] == pytest.approx(list(want), abs=1e-12), name
