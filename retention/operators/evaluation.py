@@ -12,7 +12,6 @@ import json
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from retention.functions import f1, mcc, ratio_or_zero
 
@@ -114,16 +113,6 @@ def class_report(counts: DataFrame, group: list[str]) -> DataFrame:
     return counts.select(*group, F.inline(rows))
 
 
-_REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("precision", T.DoubleType()),
-        T.StructField("recall", T.DoubleType()),
-        T.StructField("f1-score", T.DoubleType()),
-        T.StructField("support", T.LongType()),
-    ]
-)
-
-
 def report_json(counts: DataFrame, group: list[str]) -> DataFrame:
     """One row per group with ``report``: the JSON text of the classic metrics report."""
     m = _class_metrics(counts)
@@ -152,6 +141,7 @@ def report_json(counts: DataFrame, group: list[str]) -> DataFrame:
 
 
 def parse_report(text: str) -> dict:
+    """The report text as a dictionary."""
     return json.loads(text)
 
 
@@ -185,27 +175,46 @@ def threshold_counts(
     return wide.select(*group, F.inline(per_t))
 
 
-def score_cut_counts(df: DataFrame, group: list[str], label: str = "label", score: str = "churn_probability") -> DataFrame:
+def score_cut_counts(
+    df: DataFrame, group: list[str], label: str = "label", score: str = "churn_probability", bucket_bits: int = 20
+) -> DataFrame:
     """Confusion counts at every distinct score used as a threshold (predict 1 when score >= t).
 
-    Scores are first counted per (group, score) with map-side combining; the
-    running sums then run over distinct scores only, never over raw rows.
+    Scores are first counted per (group, score) with map-side combining. The
+    running totals from the top score down are two-level, so no model's
+    scores sit in one task: scores fall into 2^bucket_bits equal-width buckets
+    (probabilities lie in [0, 1]); bucket totals are accumulated per group,
+    and each bucket accumulates its own scores on top of the buckets above it.
     """
     y, s = F.col(label), F.col(score)
     per_score = (
         df.where(y.isNotNull() & s.isNotNull())
         .groupBy(*group, s.alias("threshold"))
         .agg(F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg"))
+        .withColumn("bucket", F.floor(F.col("threshold") * F.lit(float(1 << bucket_bits))).cast("long"))
     )
-    desc = Window.partitionBy(*group).orderBy(F.col("threshold").desc()).rowsBetween(
+    buckets = per_score.groupBy(*group, "bucket").agg(F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"))
+    above = Window.partitionBy(*group).orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group)
+    carried = buckets.select(
+        *group,
+        "bucket",
+        F.coalesce(F.sum("bpos").over(above), F.lit(0)).alias("pos_above"),
+        F.coalesce(F.sum("bneg").over(above), F.lit(0)).alias("neg_above"),
+        F.sum("bpos").over(whole).alias("all_pos"),
+        F.sum("bneg").over(whole).alias("all_neg"),
+    )
+    within = Window.partitionBy(*group, "bucket").orderBy(F.col("threshold").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    whole = Window.partitionBy(*group)
-    return per_score.select(
+    joined = per_score.join(carried, [*group, "bucket"])
+    tp = F.col("pos_above") + F.sum("pos").over(within)
+    fp = F.col("neg_above") + F.sum("neg").over(within)
+    return joined.select(
         *group,
         "threshold",
-        F.sum("pos").over(desc).alias("tp"),
-        F.sum("neg").over(desc).alias("fp"),
-        (F.sum("neg").over(whole) - F.sum("neg").over(desc)).alias("tn"),
-        (F.sum("pos").over(whole) - F.sum("pos").over(desc)).alias("fn"),
+        tp.alias("tp"),
+        fp.alias("fp"),
+        (F.col("all_neg") - fp).alias("tn"),
+        (F.col("all_pos") - tp).alias("fn"),
     )
