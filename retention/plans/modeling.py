@@ -260,7 +260,11 @@ def compare_models(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
     def run(item):
         name, estimator = item
-        model, _ = M.fit_pipeline(rows, estimator)
+        if name == "gradient_boosted_trees":
+            # The same classifier on the same split as the saved churn model.
+            model = load_model(spark, data_dir, settings)
+        else:
+            model, _ = M.fit_pipeline(rows, estimator)
         return name, _test_quality(model, rows).first()
 
     with ThreadPoolExecutor(max_workers=4) as pool:
