@@ -50,13 +50,26 @@ def with_label(df: DataFrame) -> DataFrame:
     return df.withColumn(LABEL, F.col("churn").cast("double"))
 
 
+def deterministic_layout(df: DataFrame, key: str = "row_id") -> DataFrame:
+    """Rows hash-partitioned by ``key`` and sorted within partitions.
+
+    Tree learners sample split candidates per partition, so a fixed layout
+    makes the same rows and seed give the same model on every run, however
+    the rows were produced.
+    """
+    spark = df.sparkSession
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    count = int(partitions) if partitions.isdigit() else 200
+    return df.repartition(count, key).sortWithinPartitions(key)
+
+
 def fit_pipeline(rows: DataFrame, classifier) -> tuple[PipelineModel, list[dict]]:
     """Fit preparation and a classifier on the labelled training rows of ``rows`` (with is_test).
 
     Returns one PipelineModel holding every fitted stage, and the feature statistics.
     """
     prep, stats = fit_preparation(rows)
-    train = with_label(prep.transform(training_rows(rows)))
+    train = deterministic_layout(with_label(prep.transform(training_rows(rows))))
     fitted = classifier.fit(train)
     return PipelineModel(stages=[*prep.stages, fitted]), stats
 

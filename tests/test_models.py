@@ -151,3 +151,18 @@ def test_exact_quartiles_match_interpolated_order_statistics(spark):
         data = np.array([v for f, v in rows if f == name])
         want = np.percentile(data, [25, 50, 75])
         assert got[name] == pytest.approx(list(want), abs=1e-12), name
+
+
+def test_same_rows_and_seed_give_same_model(spark):
+    """Input order and partitioning do not change the fitted trees."""
+    from retention.plans import modeling as MO
+
+    rows = MO.split_rows(spark, data_dir("sf0.001"), DEFAULTS)
+    shuffled = rows.orderBy(F.rand(11)).repartition(3)
+    settings = DEFAULTS.replace(num_trees=5)
+    requests = read_requests(spark, data_dir("sf0.001"))
+    scores = []
+    for source in (rows, shuffled):
+        model, _ = M.fit_pipeline(source, M.boosted_trees(settings))
+        scores.append(sorted((r["request_id"], r["churn_probability"]) for r in M.score(model, requests).collect()))
+    assert scores[0] == scores[1]
