@@ -68,11 +68,12 @@ class Settings:
     seed: int = 42
     test_fraction: float = 0.2
     split_key: str = "customer_id"
-    # Boosted trees (the reference's default size and rate).
+    # Boosted trees: 100 trees of depth 6, learning rate 0.3, and 256-bin
+    # feature histograms (the defaults of the original booster).
     num_trees: int = 100
     max_depth: int = 6
     learning_rate: float = 0.3
-    max_bins: int = 32
+    max_bins: int = 256
     # Local explanations.
     lime_samples: int = 5000
     lime_kernel_width: float = 0.75
