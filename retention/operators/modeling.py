@@ -50,17 +50,24 @@ def with_label(df: DataFrame) -> DataFrame:
     return df.withColumn(LABEL, F.col("churn").cast("double"))
 
 
+# Training rows per partition: tree learners aggregate per-partition histograms
+# at every tree level, so a few large partitions beat many small ones.
+ROWS_PER_TRAINING_PARTITION = 100_000
+
+
 def deterministic_layout(df: DataFrame, key: str = "row_id") -> DataFrame:
     """Rows hash-partitioned by ``key`` and sorted within partitions.
 
     Tree learners sample split candidates per partition, so a fixed layout
     makes the same rows and seed give the same model on every run, however
-    the rows were produced.
+    the rows were produced. The partition count follows the row count (about
+    ``ROWS_PER_TRAINING_PARTITION`` each), capped by the shuffle partitions.
     """
     spark = df.sparkSession
-    partitions = spark.conf.get("spark.sql.shuffle.partitions", "200")
-    count = int(partitions) if partitions.isdigit() else 200
-    return df.repartition(count, key).sortWithinPartitions(key)
+    setting = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    cap = int(setting) if setting.isdigit() else 200
+    wanted = -(-df.count() // ROWS_PER_TRAINING_PARTITION)
+    return df.repartition(max(2, min(cap, wanted)), key).sortWithinPartitions(key)
 
 
 def fit_pipeline(rows: DataFrame, classifier) -> tuple[PipelineModel, list[dict]]:
