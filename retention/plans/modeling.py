@@ -29,8 +29,12 @@ from retention.sources.tables import read_requests
 _TRAINED: dict[tuple, str] = {}
 
 
+# Bumped whenever the saved model bundle changes shape, so older bundles are not reused.
+BUNDLE_VERSION = "2"
+
+
 def _model_dir(spark: SparkSession, data_dir: str, settings: Settings, split_key: str) -> str:
-    digest = hashlib.sha1(f"{settings!r}|{split_key}".encode()).hexdigest()[:10]
+    digest = hashlib.sha1(f"{BUNDLE_VERSION}|{settings!r}|{split_key}".encode()).hexdigest()[:10]
     return storage.table_location(spark, data_dir, f"churn_model-{digest}")
 
 
@@ -54,15 +58,39 @@ def _train(spark: SparkSession, data_dir: str, settings: Settings, split_key: st
         "row_id", "customer_id", F.col("churn").alias("label"), "churn_probability", "prediction"
     )
     storage.write_table(held_out, f"{path}/test_predictions")
+    spark.createDataFrame([(_input_signature(spark, data_dir),)], "value string").coalesce(1).write.mode(
+        "overwrite"
+    ).text(f"{path}/_complete")
     return path
 
 
+def _input_signature(spark: SparkSession, data_dir: str) -> str:
+    """The panel files a model was trained from (a changed input means a new model)."""
+    from retention.sources.tables import read_panel
+
+    return "|".join(sorted(read_panel(spark, data_dir).inputFiles()))
+
+
+def _complete_bundle(spark: SparkSession, path: str, data_dir: str) -> bool:
+    """True when ``path`` holds a finished bundle trained from the current input files."""
+    try:
+        marker = [r[0] for r in spark.read.text(f"{path}/_complete").collect()]
+    except Exception:
+        return False
+    return marker == [_input_signature(spark, data_dir)]
+
+
 def trained_model_dir(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, split_key: str | None = None) -> str:
-    """Folder of the saved model bundle for this input, training it on first use in this process."""
+    """Folder of the saved model bundle for this input and settings.
+
+    Trained on first use; later calls, in this process or another, reuse the
+    finished bundle as long as it was trained from the same input files.
+    """
     key_col = split_key or settings.split_key
     memo = (spark.sparkContext.applicationId, data_dir, settings, key_col)
     if memo not in _TRAINED:
-        _TRAINED[memo] = _train(spark, data_dir, settings, key_col)
+        path = _model_dir(spark, data_dir, settings, key_col)
+        _TRAINED[memo] = path if _complete_bundle(spark, path, data_dir) else _train(spark, data_dir, settings, key_col)
     return _TRAINED[memo]
 
 
@@ -370,7 +398,8 @@ def churn_end_to_end(spark: SparkSession, data_dir: str, settings: Settings = DE
 
     FE.enrich_panel(spark, data_dir, settings)
     FE.build_model_table(spark, data_dir, settings)
-    _TRAINED.pop((spark.sparkContext.applicationId, data_dir, settings, settings.split_key), None)
+    memo = (spark.sparkContext.applicationId, data_dir, settings, settings.split_key)
+    _TRAINED[memo] = _train(spark, data_dir, settings, settings.split_key)
     report = evaluate_churn_model(spark, data_dir, settings)
     EX.explain_test_predictions(spark, data_dir, settings)
     return report
