@@ -10,6 +10,7 @@ history of every URL in order over all files.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -78,7 +79,7 @@ def url_key(url: str) -> str:
 
 
 def write_archives(pages: DataFrame, path: str, captured: Column, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html", least_shared_bytes: int = 0) -> None:
-    """Write one WARC record for each row of ``pages`` to files under ``path``.
+    """Write one WARC record for each row of ``pages`` to gzip files under ``path``.
 
     ``captured`` is the capture time as text. Of equal payloads of at least
     ``least_shared_bytes`` the row with the largest id is the response and the
@@ -97,7 +98,7 @@ def write_archives(pages: DataFrame, path: str, captured: Column, id_col: str =
         return pa.array([record(*row) for row in zip(*(c.to_pylist() for c in (ids, urls, times, payloads, refers)), strict=True)], pa.binary())
 
     value = records("id", "url", "captured", "payload", "refers_to").cast("string").alias("value")
-    firsts.select(value).write.option("lineSep", "\r\n").option("maxRecordsPerFile", FILE_RECORDS).text(path)
+    firsts.select(value).write.option("lineSep", "\r\n").option("maxRecordsPerFile", FILE_RECORDS).option("compression", "gzip").text(path)
 
 
 def _index_run(file: str, content: bytes) -> pd.DataFrame:
@@ -160,7 +161,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for file, content in zip(frame["path"], frame["content"], strict=True):
-                yield _index_run(file, bytes(content))
+                yield _index_run(file, gzip.decompress(content))
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     index = stage(files.mapInPandas(runs, INDEX), "archive-index")
