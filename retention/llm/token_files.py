@@ -28,7 +28,7 @@ from retention.llm.tokens import chunk_encoder
 from retention.llm.words import portions
 from retention.sources.scratch import scratch_path, stage
 
-BLOCK = 1024
+BLOCK = 4096
 PACKED_SHARE = 0.9
 #: Ids after which a task closes a shard.
 SHARD_IDS = 2_000_000
@@ -38,18 +38,20 @@ _INDEX = np.dtype([("least", "<u4"), ("width", "u1"), ("exceptions", "<u2"), ("s
 
 
 def _pack(values: np.ndarray, width: int) -> bytes:
-    if width in (8, 16, 32):
-        return values.astype(f"<u{width // 8}").tobytes()
-    bits = np.unpackbits(values.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
+    unit = 2 if width <= 16 else 4
+    if width == 8 * unit:
+        return values.astype(f"<u{unit}").tobytes()
+    bits = np.unpackbits(values.astype(f"<u{unit}").view(np.uint8).reshape(-1, unit), axis=1, bitorder="little")
     return np.packbits(bits[:, :width], bitorder="little").tobytes()
 
 
 def _unpack(data: bytes, count: int, width: int) -> np.ndarray:
-    if width in (8, 16, 32):
-        return np.frombuffer(data, f"<u{width // 8}", count).astype(np.uint32)
-    bits = np.zeros((count, 32), np.uint8)
+    unit = 2 if width <= 16 else 4
+    if width == 8 * unit:
+        return np.frombuffer(data, f"<u{unit}", count).astype(np.uint32)
+    bits = np.zeros((count, 8 * unit), np.uint8)
     bits[:, :width] = np.unpackbits(np.frombuffer(data, np.uint8), count=count * width, bitorder="little").reshape(count, width)
-    return np.packbits(bits, axis=1, bitorder="little").view("<u4").ravel()
+    return np.packbits(bits, axis=1, bitorder="little").view(f"<u{unit}").ravel().astype(np.uint32)
 
 
 def write_shard(documents: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:

@@ -29,6 +29,7 @@ class ChunkEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
+        self._lowers = '"Lowercase"' in self.tokenizer.to_str()
         self._forget()
 
     def _forget(self) -> None:
@@ -58,6 +59,8 @@ class ChunkEncoder:
             return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         if len(self._codes) > REMEMBERED_CHUNKS:
             self._forget()
+        if self._lowers:  # capitals then share the small letters' entries, but must first join accents that follow them
+            texts = [text if b"\xcc" in text or b"\xcd" in text else text.lower() for text in texts]
         split = pc.split_pattern(pa.array(texts, pa.binary()), b" ")
         edges = split.offsets.to_numpy().astype(np.int64)
         words = pc.dictionary_encode(split.flatten())
