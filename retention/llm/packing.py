@@ -179,11 +179,10 @@ def pack(pieces: DataFrame, keys: list[str], capacity: int) -> DataFrame:
 
 
 def _cut(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
-    encoder = chunk_encoder(tokenizer_file)
     for batch in batches:
         documents, rows, done = batch["id"], batch["row"], 0
-        for texts in portions(batch["text"].to_pylist(), 8_000_000):
-            ids, lengths = encoder.encode(texts)
+        for texts in portions(batch["text"].to_pylist()):
+            ids, lengths = chunk_encoder(tokenizer_file).encode(texts)
             ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
             pieces = -(-lengths // capacity)
             doc = np.repeat(np.arange(len(texts)), pieces)

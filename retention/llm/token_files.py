@@ -98,7 +98,6 @@ def read_shards(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder = chunk_encoder(tokenizer_file)
     held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
     def shard() -> pa.RecordBatch:
@@ -108,8 +107,8 @@ def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int
 
     for batch in batches:
         documents, done = batch["id"].to_numpy(zero_copy_only=False), 0
-        for texts in portions(batch["text"].to_pylist(), 8_000_000):
-            ids, lengths = encoder.encode(texts)
+        for texts in portions(batch["text"].to_pylist()):
+            ids, lengths = chunk_encoder(tokenizer_file).encode(texts)
             ends = np.cumsum(lengths)
             held.append((documents[done : done + len(texts)], lengths + 1, np.insert(ids, ends, end_id)))
             done += len(texts)

@@ -9,15 +9,20 @@ spaces touch other white space are encoded whole.
 
 from __future__ import annotations
 
+import gc
 import os
-from functools import lru_cache
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Chunks remembered by one Python worker before it starts afresh; bounds its memory.
-REMEMBERED_CHUNKS = 1_000_000
+REMEMBERED_CHUNKS = 800_000
+#: Chunks whose full encodings, of which only the ids stay, are held at a time.
+ENCODED_TOGETHER = 5_000
+#: An idle worker then gives the memory back to other jobs.
+IDLE_SECONDS = 8
 
 
 class ChunkEncoder:
@@ -45,7 +50,9 @@ class ChunkEncoder:
         if len(codes) > known:
             new = [c for c, code in zip(chunks, places.tolist(), strict=True) if code >= known]
             new = [(c[0] if isinstance(c, tuple) else b" " + c).decode(errors="replace") for c in dict.fromkeys(new)]
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            encoded = []
+            for k in range(0, len(new), ENCODED_TOGETHER):
+                encoded += [e.ids for e in self.tokenizer.encode_batch_fast(new[k : k + ENCODED_TOGETHER], add_special_tokens=False)]
             lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
             self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
             self._lengths = np.concatenate([self._lengths, lengths])
@@ -81,7 +88,26 @@ class ChunkEncoder:
         return ids, np.diff(ends[lasts], prepend=0)
 
 
-@lru_cache(maxsize=2)
+_encoders: dict[str, ChunkEncoder] = {}
+_idle: list[Timer] = []
+
+
+def _let_go() -> None:
+    _encoders.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def chunk_encoder(tokenizer_file: str) -> ChunkEncoder:
-    """The worker's encoder of a tokenizer file, kept from task to task."""
-    return ChunkEncoder(tokenizer_file)
+    """The worker's encoder of a tokenizer file, kept from task to task and let go after IDLE_SECONDS without a call."""
+    while _idle:
+        _idle.pop().cancel()
+    if tokenizer_file not in _encoders:
+        _encoders.clear()
+        _encoders[tokenizer_file] = ChunkEncoder(tokenizer_file)
+    encoder = _encoders[tokenizer_file]
+    timer = Timer(IDLE_SECONDS, _let_go)
+    timer.daemon = True
+    timer.start()
+    _idle.append(timer)
+    return encoder

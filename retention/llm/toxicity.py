@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from retention.llm.words import BORDER, coded, portions, words_of
 
 #: Texts that the model is fitted on: confirmed toxic ones, and unlabelled ones.
-TOXIC_SAMPLE = 4_000
-UNLABELLED_SAMPLE = 12_000
+TOXIC_SAMPLE = 3_000
+UNLABELLED_SAMPLE = 8_000
 #: A word counts if so many texts of the sample hold it.
 LEAST_TEXTS = 15
 STEPS = 200
