@@ -99,7 +99,7 @@ def exact_quartiles(values: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def feature_bin_profile(train_values: DataFrame) -> DataFrame:
-    """Training feature profile: one row per (feature, non-empty bin)."""
+    """Training feature profile: one row per (feature, non-empty bin), each with all cut points of its feature."""
     values = long_values(train_values)
     q = exact_quartiles(values).select(
         "feature", "n", "min", "max", F.array_distinct(F.array_sort("q")).alias("cuts")
@@ -126,6 +126,7 @@ def feature_bin_profile(train_values: DataFrame) -> DataFrame:
         (F.col("rows") / F.col("n")).alias("freq"),
         "mean",
         "std",
+        "cuts",
     )
 
 
@@ -163,6 +164,7 @@ class Profile:
         self.bins: dict[str, list[dict]] = {f: [] for f in FEATURES}
         for r in sorted(rows, key=lambda r: (r["feature"], r["bin"])):
             self.bins[r["feature"]].append(r)
+        self.cuts: dict[str, list[float]] = {f: list(bins[0]["cuts"]) if bins else [] for f, bins in self.bins.items()}
         self.tables = {
             f: np.stack([_truncnorm_table(b["mean"], b["std"] or 0.0, b["lower"], b["upper"]) for b in bins])
             for f, bins in self.bins.items()
@@ -173,24 +175,6 @@ class Profile:
     def of(cls, profile: DataFrame) -> "Profile":
         return cls([r.asDict() for r in profile.collect()])
 
-    def bin_of(self, feature: str, value: float) -> int:
-        """Bin of a value: the number of cut points below it (right-closed bins)."""
-        bins = self.bins[feature]
-        cuts = [b["upper"] for b in bins[:-1]]
-        return int(sum(1 for c in cuts if c < value)) if bins else 0
-
-    def condition(self, feature: str, value: float) -> str:
-        bins = self.bins[feature]
-        b = self.bin_of(feature, value)
-        ids = [x["bin"] for x in bins]
-        pos = ids.index(b) if b in ids else 0
-        last = len(bins) - 1
-        if pos == 0:
-            return f"{feature} <= {bins[0]['upper']:.2f}"
-        if pos == last:
-            return f"{feature} > {bins[last]['lower']:.2f}"
-        return f"{bins[pos]['lower']:.2f} < {feature} <= {bins[pos]['upper']:.2f}"
-
 
 def _neighbour_schema() -> T.StructType:
     fields = [T.StructField("row_id", T.LongType()), T.StructField("sample", T.IntegerType())]
@@ -220,7 +204,7 @@ def neighbours(instances: DataFrame, profile: Profile, settings: Settings, block
                 np.array([b["bin"] for b in bins], dtype=np.int64),
                 np.cumsum([b["freq"] for b in bins]),
                 profile.tables[f],
-                [b["upper"] for b in bins[:-1]],
+                profile.cuts[f],
             )
         )
 
@@ -360,34 +344,23 @@ def solve(moment_rows: DataFrame, settings: Settings, k: int) -> DataFrame:
     return moment_rows.mapInPandas(fit, EXPLANATION_SCHEMA)
 
 
+def bin_conditions(feature: str, cuts: list[float]) -> list[str]:
+    """The condition that each bin between the cut points stands for, as text."""
+    if not cuts:
+        return [feature]
+    inner = [f"{low:.2f} < {feature} <= {high:.2f}" for low, high in zip(cuts, cuts[1:], strict=False)]
+    return [f"{feature} <= {cuts[0]:.2f}", *inner, f"{feature} > {cuts[-1]:.2f}"]
+
+
 def conditions(instances: DataFrame, profile: Profile) -> DataFrame:
     """(row_id, feature, condition): the instance's own bin of each feature, as text."""
-    schema = T.StructType(
-        [T.StructField("row_id", T.LongType()), T.StructField("feature", T.StringType()), T.StructField("condition", T.StringType())]
-    )
-    # Per feature: name, value column, and (bin, lower, upper) of its non-empty bins.
-    bounds = [(f, filled(f), [(b["bin"], b["lower"], b["upper"]) for b in profile.bins[f]]) for f in FEATURES]
-
-    def describe(batches):
-        for pdf in batches:
-            rows = []
-            for r in pdf.to_dict("records"):
-                for name, col, bins in bounds:
-                    value = float(r[col])
-                    cuts = [upper for _, _, upper in bins[:-1]]
-                    own = sum(1 for c in cuts if c < value)
-                    ids = [b for b, _, _ in bins]
-                    pos = ids.index(own) if own in ids else 0
-                    if pos == 0:
-                        text = f"{name} <= {bins[0][2]:.2f}"
-                    elif pos == len(bins) - 1:
-                        text = f"{name} > {bins[-1][1]:.2f}"
-                    else:
-                        text = f"{bins[pos][1]:.2f} < {name} <= {bins[pos][2]:.2f}"
-                    rows.append((int(r["row_id"]), name, text))
-            yield pd.DataFrame(rows, columns=["row_id", "feature", "condition"])
-
-    return instances.select("row_id", *[filled(f) for f in FEATURES]).mapInPandas(describe, schema)
+    entries = []
+    for f in FEATURES:
+        cuts = profile.cuts[f]
+        below = sum((F.when(F.col(filled(f)) > F.lit(c), 1).otherwise(0) for c in cuts), F.lit(0))
+        texts = F.array(*map(F.lit, bin_conditions(f, cuts)))
+        entries.append(F.struct(F.lit(f).alias("feature"), F.element_at(texts, below + 1).alias("condition")))
+    return instances.select("row_id", F.inline(F.array(*entries)))
 
 
 def explain(instances: DataFrame, scorer, profile: Profile, settings: Settings, k: int) -> DataFrame:

@@ -60,14 +60,11 @@ def deterministic_layout(df: DataFrame, key: str = "row_id") -> DataFrame:
 
     Tree learners sample split candidates per partition, so a fixed layout
     makes the same rows and seed give the same model on every run, however
-    the rows were produced. The partition count follows the row count (about
-    ``ROWS_PER_TRAINING_PARTITION`` each), capped by the shuffle partitions.
+    the rows were produced. The partition count follows the row count alone
+    (about ``ROWS_PER_TRAINING_PARTITION`` each).
     """
-    spark = df.sparkSession
-    setting = spark.conf.get("spark.sql.shuffle.partitions", "200")
-    cap = int(setting) if setting.isdigit() else 200
     wanted = -(-df.count() // ROWS_PER_TRAINING_PARTITION)
-    return df.repartition(max(2, min(cap, wanted)), key).sortWithinPartitions(key)
+    return df.repartition(max(2, wanted), key).sortWithinPartitions(key)
 
 
 def fit_pipeline(rows: DataFrame, classifier) -> tuple[PipelineModel, list[dict]]:

@@ -134,19 +134,24 @@ def enrich_panel(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return storage.write_table(out, storage.table_location(spark, data_dir, "enriched_panel"))
 
 
+def _model_table_key(spark: SparkSession, data_dir: str, settings: Settings) -> str:
+    return storage.state_key(spark, data_dir, ["account_history"], settings)
+
+
 def build_model_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Raw panel -> model table (key, 13 features, label), stored as a table."""
     out = P.model_table(_features(spark, data_dir, settings))
-    return storage.write_table(out, storage.table_location(spark, data_dir, "model_table"))
+    version = storage.new_version(storage.table_location(spark, data_dir, "model_table"), _model_table_key(spark, data_dir, settings))
+    stored = storage.write_table(out, f"{version}/rows")
+    storage.publish(spark, version)
+    return stored
 
 
 def model_table_frame(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The model table, read from storage when this input was already processed."""
-    path = storage.table_location(spark, data_dir, "model_table")
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return build_model_table(spark, data_dir, settings)
+    """The model table, read from storage when this very input was already processed with these settings."""
+    key = _model_table_key(spark, data_dir, settings)
+    version = storage.finished_version(spark, storage.table_location(spark, data_dir, "model_table"), key)
+    return spark.read.parquet(f"{version}/rows") if version else build_model_table(spark, data_dir, settings)
 
 
 def last_rows(features: DataFrame) -> DataFrame:

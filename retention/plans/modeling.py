@@ -9,7 +9,6 @@ as a scoring service would.
 
 from __future__ import annotations
 
-import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -26,16 +25,18 @@ from retention.settings import DEFAULTS, NUMERIC_FEATURES, Settings
 from retention.sources import storage
 from retention.sources.tables import read_requests
 
-_TRAINED: dict[tuple, str] = {}
 
 
 # Bumped whenever the saved model bundle changes shape, so older bundles are not reused.
 BUNDLE_VERSION = "2"
 
 
-def _model_dir(spark: SparkSession, data_dir: str, settings: Settings, split_key: str) -> str:
-    digest = hashlib.sha1(f"{BUNDLE_VERSION}|{settings!r}|{split_key}".encode()).hexdigest()[:10]
-    return storage.table_location(spark, data_dir, f"churn_model-{digest}")
+def _model_location(spark: SparkSession, data_dir: str) -> str:
+    return storage.table_location(spark, data_dir, "churn_model")
+
+
+def _model_key(spark: SparkSession, data_dir: str, settings: Settings, split_key: str) -> str:
+    return storage.state_key(spark, data_dir, ["account_history"], BUNDLE_VERSION, settings, split_key)
 
 
 def split_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, split_key: str | None = None) -> DataFrame:
@@ -46,10 +47,10 @@ def split_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 def _train(spark: SparkSession, data_dir: str, settings: Settings, split_key: str) -> str:
     from retention.operators import explain as X
 
-    path = _model_dir(spark, data_dir, settings, split_key)
+    path = storage.new_version(_model_location(spark, data_dir), _model_key(spark, data_dir, settings, split_key))
     rows = split_rows(spark, data_dir, settings, split_key)
     model, stats = M.fit_pipeline(rows, M.boosted_trees(settings))
-    model.write().overwrite().save(f"{path}/pipeline")
+    model.save(f"{path}/pipeline")
     spark.createDataFrame(stats).write.mode("overwrite").parquet(f"{path}/statistics")
     prepared = PipelineModel(stages=model.stages[:-1])
     train_values = prepared.transform(PR.training_rows(rows))
@@ -58,40 +59,18 @@ def _train(spark: SparkSession, data_dir: str, settings: Settings, split_key: st
         "row_id", "customer_id", F.col("churn").alias("label"), "churn_probability", "prediction"
     )
     storage.write_table(held_out, f"{path}/test_predictions")
-    spark.createDataFrame([(_input_signature(spark, data_dir),)], "value string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(f"{path}/_complete")
-    return path
-
-
-def _input_signature(spark: SparkSession, data_dir: str) -> str:
-    """The panel files a model was trained from (a changed input means a new model)."""
-    from retention.sources.tables import read_panel
-
-    return "|".join(sorted(read_panel(spark, data_dir).inputFiles()))
-
-
-def _complete_bundle(spark: SparkSession, path: str, data_dir: str) -> bool:
-    """True when ``path`` holds a finished bundle trained from the current input files."""
-    try:
-        marker = [r[0] for r in spark.read.text(f"{path}/_complete").collect()]
-    except Exception:
-        return False
-    return marker == [_input_signature(spark, data_dir)]
+    return storage.publish(spark, path)
 
 
 def trained_model_dir(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, split_key: str | None = None) -> str:
-    """Folder of the saved model bundle for this input and settings.
+    """Folder of the saved model bundle for this input and these settings.
 
-    Trained on first use; later calls, in this process or another, reuse the
-    finished bundle as long as it was trained from the same input files.
+    Trained on first use. A later call, in this process or another, finds the
+    finished bundle as long as the panel's files and the settings are the same.
     """
     key_col = split_key or settings.split_key
-    memo = (spark.sparkContext.applicationId, data_dir, settings, key_col)
-    if memo not in _TRAINED:
-        path = _model_dir(spark, data_dir, settings, key_col)
-        _TRAINED[memo] = path if _complete_bundle(spark, path, data_dir) else _train(spark, data_dir, settings, key_col)
-    return _TRAINED[memo]
+    found = storage.finished_version(spark, _model_location(spark, data_dir), _model_key(spark, data_dir, settings, key_col))
+    return found or _train(spark, data_dir, settings, key_col)
 
 
 def load_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> PipelineModel:
@@ -398,8 +377,7 @@ def churn_end_to_end(spark: SparkSession, data_dir: str, settings: Settings = DE
 
     FE.enrich_panel(spark, data_dir, settings)
     FE.build_model_table(spark, data_dir, settings)
-    memo = (spark.sparkContext.applicationId, data_dir, settings, settings.split_key)
-    _TRAINED[memo] = _train(spark, data_dir, settings, settings.split_key)
+    _train(spark, data_dir, settings, settings.split_key)
     report = evaluate_churn_model(spark, data_dir, settings)
     EX.explain_test_predictions(spark, data_dir, settings)
     return report

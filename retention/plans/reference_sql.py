@@ -399,8 +399,8 @@ t AS (SELECT field, trim(text) AS t FROM v),
 k AS (
   SELECT field, (t = '' OR lower(t) IN ('na', 'n/a', 'null', 'nan', 'none')) AS missing,
     regexp_full_match(t, '[+-]?[0-9]+') AND TRY_CAST(t AS BIGINT) IS NOT NULL AS is_long,
-    regexp_full_match(t, '[+-]?[0-9]+([.][0-9]+)?')
-      OR lower(t) IN ('inf', '+inf', 'infinity', '+infinity', '-inf', '-infinity') AS is_dec,
+    regexp_full_match(t, '[+-]?[0-9]+[.][0-9]+')
+      OR lower(t) IN ('inf', '+inf', 'infinity', '-inf', '-infinity') AS is_dec,
     regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_STRPTIME(t, '%Y-%m-%d') IS NOT NULL AS is_date
   FROM t
 ),

@@ -11,6 +11,7 @@ overwrite each other.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +44,48 @@ def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{warehouse_root(spark)}/{_ROOT}/{input_tag(data_dir)}/{name}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, place = _file_system(spark, path)
+    return fs.exists(place)
+
+
+def state_key(spark: SparkSession, data_dir: str, tables: list[str], *settings) -> str:
+    """Short digest of the input files' names, sizes and modification times and of the settings."""
+    digest = hashlib.sha1(repr(settings).encode())
+    for name in tables:
+        fs, place = _file_system(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
+        files, found = fs.listFiles(place, True), []
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+        digest.update("\n".join(sorted(found)).encode())
+    return digest.hexdigest()[:16]
+
+
+def new_version(location: str, key: str) -> str:
+    """A folder of its own for one result; readers of earlier versions are not disturbed."""
+    return f"{location}/{key}-{uuid.uuid4().hex[:12]}"
+
+
+def publish(spark: SparkSession, version: str) -> str:
+    """Mark a version as finished; only then does `finished_version` find it."""
+    fs, place = _file_system(spark, f"{version}/_finished")
+    fs.create(place).close()
+    return version
+
+
+def finished_version(spark: SparkSession, location: str, key: str) -> str | None:
+    """The latest finished version of a result for exactly this input and these settings."""
+    fs, pattern = _file_system(spark, f"{location}/{key}-*/_finished")
+    found = fs.globStatus(pattern) or []
+    return max(((f.getModificationTime(), f.getPath().getParent().toString()) for f in found), default=(0, None))[1]
+
+
 def staging_location(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{staging_root(spark)}/{_ROOT}/{input_tag(data_dir)}/{name}"
 

@@ -9,7 +9,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables_folder import data_dir
 from retention.functions import finite
 from retention.plans import cohorts, quality
 from retention.settings import DEFAULTS

@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables_folder import data_dir
 from retention.operators import evaluation as E
 from retention.operators import explain as X
 from retention.operators import modeling as M
