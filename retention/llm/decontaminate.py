@@ -145,34 +145,50 @@ def find_passages(
     return docs
 
 
-def cut_spans(text: str | None, spans: list[dict]) -> str | None:
-    """``text`` with each span of words replaced by an elision mark, which keeps the sides apart."""
-    if not text or not spans:
-        return text
-    raw = text.encode()
-    words = [m.span() for m in _WORD.finditer(raw.translate(NORMAL))]
+def cut_spans(text: bytes, spans: list[tuple[int, int]]) -> str | None:
+    """``text`` with each span of words replaced by an elision mark, which keeps the sides apart; None if no word is left."""
+    words = [m.span() for m in _WORD.finditer(text.translate(NORMAL))]
     parts, done = [], 0
-    for span in spans:
-        parts.append(raw[done : words[span["first"]][0]])
-        done = words[span["last"] - 1][1]
-    return ELISION.join(p.decode().strip() for p in [*parts, raw[done:]]).strip()
+    for first, last in spans:
+        parts.append(text[done : words[first][0]])
+        done = words[last - 1][1]
+    parts.append(text[done:])
+    if not any(set(words_of(part)) - {ELISION.strip().encode()} for part in parts):
+        return None
+    return ELISION.join(part.decode(errors="replace").strip() for part in parts).strip()
 
 
-def _cut(text_col: str, spans: str):
-    @F.arrow_udf("string")
-    def column(texts: pa.Array, found: pa.Array) -> pa.Array:
-        return pa.array([cut_spans(t.as_py(), s.as_py() or []) for t, s in zip(texts, found, strict=True)], pa.string())
+def _cutter(passages: Passages):
+    """Column function of a text: whether it has passages, and what is left of it."""
 
-    return column(text_col, spans)
+    @F.arrow_udf("struct<hit:boolean,left:string>")
+    def column(texts: pa.Array) -> pa.Array:
+        rows = []
+        for portion in portions(texts.to_pylist()):
+            found = passages.scan(portion)
+            rows += [{"hit": bool(spans), "left": cut_spans(text, spans) if spans else None} for text, (_, spans, _) in zip(portion, found, strict=True)]
+        return pa.array(rows, pa.struct([("hit", pa.bool_()), ("left", pa.string())]))
+
+    return column.asNondeterministic()  # so that the condition on it does not run it again
 
 
-def remove_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **how) -> DataFrame:
+def remove_passages(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_col: str = "text",
+    item_col: str = "item_id",
+    item_text_col: str = "text",
+    window_words: int = WINDOW_WORDS,
+    pass_words: int = PASS_WORDS,
+) -> DataFrame:
     """``docs`` with benchmark passages cut out of their texts; texts of nothing else go.
 
-    All other rows and texts stay as they are. ``how`` goes to `find_passages`.
+    All other rows and texts stay as they are, null and empty ones too. A
+    column named ``passages`` is lost.
     """
-    found = find_passages(docs, benchmark, text_col, **how)
-    hit = F.size("findings.spans") > 0
-    words_hit = F.aggregate("findings.spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
-    left = found.where(~hit | (words_hit < F.col("findings.n_words")))
-    return left.withColumn(text_col, F.when(hit, _cut(text_col, "findings.spans")).otherwise(F.col(text_col))).drop("findings")
+    columns = [c for c in docs.columns if c != "passages"]
+    for n, passages in enumerate(passes(benchmark, item_col, item_text_col, window_words, pass_words)):
+        docs = stage(docs, "without-passages") if n else docs
+        cut = docs.withColumn("passages", _cutter(passages)(F.col(text_col).cast("binary"))).where("not passages.hit or passages.left is not null")
+        docs = cut.withColumn(text_col, F.when(F.col("passages.hit"), F.col("passages.left")).otherwise(F.col(text_col))).select(columns)
+    return docs

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from retention.llm.spans import redact, spans_column
+from retention.llm.spans import masked, spans_column
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "local_phone")
@@ -101,4 +101,4 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with personal data in its texts replaced by ``[kind]``; other texts stay as they are."""
-    return find_personal_data(docs, text_col).withColumn(text_col, redact(text_col, "personal_data")).drop("personal_data")
+    return docs.withColumn(text_col, masked(personal_data_in, KINDS)(text_col))

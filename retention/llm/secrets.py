@@ -16,7 +16,7 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame
 
-from retention.llm.spans import redact, spans_column
+from retention.llm.spans import masked, spans_column
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "random")
@@ -78,4 +78,4 @@ def find_secrets(docs: DataFrame, rank_file: str, text_col: str = "text") -> Dat
 
 def mask_secrets(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFrame:
     """``docs`` with every secret in its texts replaced by ``[kind]``; other texts stay as they are."""
-    return find_secrets(docs, rank_file, text_col).withColumn(text_col, redact(text_col, "secrets")).drop("secrets")
+    return docs.withColumn(text_col, masked(lambda text: secrets_in(text, rank_file), KINDS)(text_col))

@@ -48,11 +48,16 @@ def redacted(text: str, spans: list[dict], mark: str) -> str:
     return "".join([*parts, text[done:]])
 
 
-def redact(text: str, spans: str, mark: str = "[{}]"):
-    """Column of ``text`` with the stretches in column ``spans`` masked; null stays null."""
+def masked(find, kinds: tuple[str, ...], mark: str = "[{}]"):
+    """Column function of a text: the text with what ``find(text)`` yields masked; null stays null."""
+    rank = {kind: k for k, kind in enumerate(kinds)}
+
+    def mask(text: str | None) -> str | None:
+        spans = sorted(find(text), key=lambda s: (s[1], rank[s[0]])) if text else []
+        return redacted(text, [{"kind": s[0], "start": s[1], "end": s[2]} for s in spans], mark) if spans else text
 
     @F.arrow_udf("string")
-    def column(texts: pa.Array, found: pa.Array) -> pa.Array:
-        return pa.array([redacted(t.as_py(), s.as_py(), mark) if t.is_valid and s.is_valid else t.as_py() for t, s in zip(texts, found, strict=True)], pa.string())
+    def column(texts: pa.Array) -> pa.Array:
+        return pa.array([mask(text.as_py()) for text in texts], pa.string())
 
-    return F.when(F.size(spans) > 0, column(text, spans)).otherwise(F.col(text))
+    return column

@@ -9,6 +9,7 @@ spaces touch other white space are encoded whole.
 
 from __future__ import annotations
 
+import ctypes
 import gc
 import os
 from threading import Timer
@@ -90,12 +91,15 @@ class ChunkEncoder:
 
 _encoders: dict[str, ChunkEncoder] = {}
 _idle: list[Timer] = []
+_C = ctypes.CDLL(None)
 
 
 def _let_go() -> None:
     _encoders.clear()
     gc.collect()
     pa.default_memory_pool().release_unused()
+    if hasattr(_C, "malloc_trim"):
+        _C.malloc_trim(0)
 
 
 def chunk_encoder(tokenizer_file: str) -> ChunkEncoder:
