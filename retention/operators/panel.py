@@ -2,12 +2,12 @@
 
 Layout of the work, chosen so that no customer's history has to fit in one task:
 
-* Rows are shuffled once, on a *segment* key ``(customer_id, seg_day, seg_bucket)``:
-  the day of the row (NULL dates sort last) and a coarse bucket of its row id.
-  A segment is a contiguous run of a customer's rows in (date, row_id) order, so
-  a customer with millions of rows a day is still spread over many tasks.
-  Exact re-delivered copies (same row_id) meet in the same segment and are
-  dropped there, without a separate shuffle.
+* Rows are sorted into ranges of (customer, date, row id) of about equal size
+  and stored in scratch storage with the number of their range. The rows of one
+  customer in one range are a *segment*: a contiguous run of its history. Most
+  customers have one segment; a customer with a third of all rows has as many as
+  a third of the ranges. Exact re-delivered copies meet in the same range and are
+  dropped there.
 * Per-customer statistics (count, mean, deviation, extremes, plan mix, plan
   mode) are plain ``groupBy`` aggregates with map-side partial aggregation.
 * Ordered features (previous row, rolling means, running totals, position) are
@@ -18,7 +18,7 @@ Layout of the work, chosen so that no customer's history has to fit in one task:
 Imputation (missing amount -> customer mean, missing plan -> customer mode) is
 applied when the carries are joined back: every ordered feature is derived from
 the raw values plus the customer's fill values, so rows never shuffle by
-customer.
+customer. Where ranges end changes sums by rounding only.
 """
 
 from __future__ import annotations
@@ -27,9 +27,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retention.functions import date_lit, finite, safe_div, spend_level
+from retention.operators.ranges import RANGE, sorted_ranges
 from retention.settings import DEFAULTS, PLAN_BASIC, PLAN_PREMIUM, PLAN_STANDARD, Settings
 
-SEGMENT_KEYS = ["customer_id", "seg_day", "seg_bucket"]
+SEGMENT_KEYS = ["customer_id", RANGE]
 # Day number given to rows without a date, so that they sort after every real date.
 NULL_DAY = 2**31 - 1
 # Previous rows a row needs: the longest rolling window minus the row itself.
@@ -49,76 +50,14 @@ def panel_rows(panel: DataFrame) -> DataFrame:
     )
 
 
-def hot_customer_flag(rows: DataFrame, settings: Settings) -> Column | DataFrame:
-    """Which customers have their history split by day (and row-id bucket within a day).
-
-    Customers with at least ``hot_customer_rows`` rows are found by a partial
-    aggregation over the customer column only; there can be at most
-    rows / hot_customer_rows of them. Their ids are collected only after a
-    bounded fetch shows at most ``max_hot_customers`` of them: a short list
-    becomes an IN-set, a longer one a broadcast table. Beyond the bound every
-    customer is split by day, which is slower but equally skew-safe.
-    """
-    if settings.hot_customer_rows <= 1:
-        return F.lit(True)
-    hot = (
-        rows.groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= settings.hot_customer_rows)
-        .select("customer_id")
-    )
-    ids = [r[0] for r in hot.limit(settings.max_hot_customers + 1).collect()]
-    if len(ids) > settings.max_hot_customers:
-        return F.lit(True)
-    if len(ids) <= _INLINE_IDS:
-        return F.col("customer_id").isin(ids) if ids else F.lit(False)
-    spark = rows.sparkSession
-    return F.broadcast(spark.createDataFrame([(i, True) for i in ids], "customer_id long, hot boolean"))
-
-
-# Largest hot-customer list applied as an IN-set rather than a broadcast table.
-_INLINE_IDS = 10_000
-
-
 def clean_panel(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per row_id with a known customer, partitioned by segment and ready for windows.
+    """One row per row_id with a known customer, stored in ranges of (customer, date, row_id).
 
-    Non-finite amounts become NULL; re-delivered copies (same row_id) are
-    dropped. Rows are shuffled once, on the segment key: the whole history for
-    ordinary customers, (day, row-id bucket) pieces for very large ones.
+    Non-finite amounts become NULL; re-delivered copies (same row_id) are dropped.
     """
     rows = panel_rows(panel).where(F.col("customer_id").isNotNull() & F.col("row_id").isNotNull())
-    flag = hot_customer_flag(rows, settings)
-    if isinstance(flag, DataFrame):
-        rows = rows.join(flag, "customer_id", "left")
-        fine = F.coalesce(F.col("hot"), F.lit(False))
-    else:
-        fine = flag
-    day_key = F.coalesce(F.unix_date("date"), F.lit(NULL_DAY))
-    bucket = F.coalesce(F.shiftright("row_id", settings.segment_bits), F.lit(0).cast("long"))
-    rows = rows.select(
-        "customer_id",
-        F.when(fine, day_key).otherwise(F.lit(0)).alias("seg_day"),
-        F.when(fine, bucket).otherwise(F.lit(0).cast("long")).alias("seg_bucket"),
-        day_key.alias("day_key"),
-        "row_id",
-        "date",
-        "issuing_date",
-        "transaction_amount",
-        "plan_type",
-        "churn",
-    )
-    # The payload travels as one struct so that every consumer of the shuffled
-    # rows needs the same columns and the exchange is planned once and reused.
-    payload = ["date", "issuing_date", "transaction_amount", "plan_type", "churn"]
-    keys = [*SEGMENT_KEYS, "day_key", "row_id"]
-    shuffled = rows.select(*keys, F.struct(*payload).alias("r")).repartition(*SEGMENT_KEYS)
-    # Copies are neighbours in (day, row_id) order: keep the first of each run.
-    previous = F.lag("row_id").over(_segment_order())
-    deduped = shuffled.withColumn("_prev", previous).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("row_id"))
-    )
-    return deduped.select(*keys, *[F.col("r")[c].alias(c) for c in payload])
+    dated = rows.withColumn("day_key", F.coalesce(F.unix_date("date"), F.lit(NULL_DAY)))
+    return sorted_ranges(dated, ["customer_id", "day_key", "row_id"], "panel", settings.panel_ranges)
 
 
 def _segment_order():
@@ -163,10 +102,7 @@ def ordered_rows(clean: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def segment_summary(rows: DataFrame, tail: int = _TAIL) -> DataFrame:
-    """One row per segment with mergeable partial statistics of its rows.
-
-    Computed on the segment-partitioned rows, so it adds no shuffle.
-    """
+    """One row per segment with mergeable partial statistics of its rows."""
     amt, plan = F.col("transaction_amount"), F.col("plan_type")
     order_key = F.struct("day_key", "row_id", plan.alias("plan"))
     tail_entry = F.struct(F.col("pos"), _hist_entry().alias("entry"))
@@ -250,7 +186,7 @@ def segment_carries(summary: DataFrame, plans: DataFrame, tail: int = _TAIL) ->
     The window runs over segments, partitioned by customer: a customer with a
     huge history contributes one small row per segment.
     """
-    w = Window.partitionBy("customer_id").orderBy("seg_day", "seg_bucket")
+    w = Window.partitionBy("customer_id").orderBy(RANGE)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("customer_id")
     recent = F.flatten(F.collect_list(F.transform("tail", lambda t: t["entry"])).over(w.rowsBetween(-tail, -1)))
@@ -333,9 +269,10 @@ def customer_profile(carries: DataFrame) -> DataFrame:
 
 def panel_profile(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Raw panel -> one profile row per customer (see ``segment_carries``)."""
-    rows = ordered_rows(clean_panel(panel, settings), settings)
+    clean = clean_panel(panel, settings)
     tail = settings.long_window - 1
-    return customer_profile(segment_carries(segment_summary(rows, tail), plan_counts(rows), tail))
+    summary = segment_summary(ordered_rows(clean, settings), tail)
+    return customer_profile(segment_carries(summary, plan_counts(clean), tail))
 
 
 def _tail_sum(tail: Column, count: Column, fill: Column) -> Column:
@@ -364,12 +301,12 @@ def sequence_features(clean: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     transaction_trend, inactive_months, rolling_avg_3m, rolling_avg_6m,
     is_plan_downgraded, is_plan_upgraded, cumulative_transaction_amount,
     transaction_amount_level, the customer profile, and the derived model
-    features. Rows shuffle once (in ``clean_panel``); everything else moves
-    segment- or customer-sized rows.
+    features. ``clean`` comes from ``clean_panel``; its rows meet their segment's
+    carry in the partitioning that the windows need anyway.
     """
     tail = settings.long_window - 1
     rows = ordered_rows(clean, settings)
-    carries = segment_carries(segment_summary(rows, tail), plan_counts(rows), tail)
+    carries = segment_carries(segment_summary(rows, tail), plan_counts(clean), tail)
     joined = rows.join(carries, SEGMENT_KEYS)
 
     fill, mode = F.col("fill_amount"), F.col("plan_mode")

@@ -81,17 +81,9 @@ class Settings:
     lime_selection_alpha: float = 0.01
     lime_final_alpha: float = 1.0
     lime_instance_offset: int = 5
-    # Rows of one customer and one day are split into segments of row ids
-    # sharing ``row_id >> segment_bits``; ordered features are computed per
-    # segment and stitched with per-segment carries, so a customer with a huge
-    # history never lands in one task.
-    segment_bits: int = 20
-    # Customers with at least this many rows are split by day (and row-id
-    # bucket); smaller histories are one segment each. The list of large
-    # customers is broadcast only when it has at most ``max_hot_customers``
-    # entries; beyond that every customer is split by day.
-    hot_customer_rows: int = 10_000
-    max_hot_customers: int = 1_000_000
+    # Sorted ranges that the panel is cut into for ordered features; by default
+    # as many as the session has shuffle partitions.
+    panel_ranges: int | None = None
 
     def replace(self, **changes) -> "Settings":
         return dataclasses.replace(self, **changes)

@@ -118,10 +118,10 @@ def _comparable(df):
 
 
 def test_segment_size_does_not_change_results(spark):
-    """Splitting a customer's history into one segment per row gives the same features."""
+    """Splitting customers' histories over many ranges gives the same features."""
     panel = edge_panel(spark)
     whole = P.enriched_panel(P.panel_features(panel, DEFAULTS))
-    split = P.enriched_panel(P.panel_features(panel, DEFAULTS.replace(segment_bits=0, hot_customer_rows=1)))
+    split = P.enriched_panel(P.panel_features(panel, DEFAULTS.replace(panel_ranges=20)))
     a, b = _comparable(whole), _comparable(split)
     assert len(a) == len(b)
     for x, y in zip(a, b):
@@ -132,16 +132,16 @@ def test_segment_size_does_not_change_results(spark):
                 assert u == v
 
 
-def _long_history(spark, n=40):
+def _long_history(spark, n=40, spread=1):
     """One customer with many same-day rows and a NULL date; made up for the test."""
     rows = []
     for i in range(n):
         day = dt.date(2023, 1, 1) + dt.timedelta(days=(i // 4) * 9)
         amount = None if i % 7 == 3 else float((i * 37) % 500)
         plan = [None, "Basic", "Premium", "Standard", "premium "][i % 5]
-        rows.append((1000 + i, 7, day, dt.date(2022, 12, 1), amount, plan, i % 2, TS))
-    rows.append((2000, 7, None, dt.date(2022, 12, 1), 50.0, "Premium", 0, TS))
-    rows.append((1005, 7, dt.date(2023, 1, 10), dt.date(2022, 12, 1), 185.0, None, 1, TS))  # exact copy
+        rows.append(((1000 + i) * spread, 7, day, dt.date(2022, 12, 1), amount, plan, i % 2, TS))
+    rows.append((2000 * spread, 7, None, dt.date(2022, 12, 1), 50.0, "Premium", 0, TS))
+    rows.append((1005 * spread, 7, dt.date(2023, 1, 10), dt.date(2022, 12, 1), 185.0, None, 1, TS))  # exact copy
     return spark.createDataFrame(rows, PANEL_SCHEMA)
 
 
@@ -181,12 +181,12 @@ def _brute_force(rows):
     return out
 
 
-@pytest.mark.parametrize("bits,hot", [(0, 1), (2, 1), (20, 1), (0, 5), (20, 10**9)])
-def test_long_history_matches_sequential_reference(spark, bits, hot):
-    panel = _long_history(spark)
+@pytest.mark.parametrize("ranges,spread", [(None, 1), (3, 1), (3, 2**40), (50, 2**40)])
+def test_long_history_matches_sequential_reference(spark, ranges, spread):
+    panel = _long_history(spark, spread=spread)
     raw = [tuple(r) for r in panel.collect()]
     want = _brute_force(raw)
-    got = _by_row(P.panel_features(panel, DEFAULTS.replace(segment_bits=bits, hot_customer_rows=hot)))
+    got = _by_row(P.panel_features(panel, DEFAULTS.replace(panel_ranges=ranges)))
     assert set(got) == set(want)
     for row_id, expected in want.items():
         for column, value in expected.items():
