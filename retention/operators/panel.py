@@ -57,7 +57,7 @@ def clean_panel(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """
     rows = panel_rows(panel).where(F.col("customer_id").isNotNull() & F.col("row_id").isNotNull())
     dated = rows.withColumn("day_key", F.coalesce(F.unix_date("date"), F.lit(NULL_DAY)))
-    return sorted_ranges(dated, ["customer_id", "day_key", "row_id"], "panel", settings.panel_ranges)
+    return sorted_ranges(dated, ["customer_id", "day_key", "row_id"], "panel", settings.panel_ranges, unique=True)
 
 
 def _segment_order():

@@ -22,7 +22,7 @@ from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retention.functions import is_test_flag, split_bucket
+from retention.functions import is_test_flag
 from retention.settings import FEATURES, Settings
 
 PLAN_CODE = "plan_code"
@@ -160,7 +160,3 @@ def fit_preparation(with_split_rows: DataFrame) -> tuple[PipelineModel, list[dic
 
 def feature_array(prefix_fn=scaled):
     return F.array(*[F.col(prefix_fn(f)) for f in FEATURES])
-
-
-def split_bucket_column(key: str, seed: int):
-    return split_bucket(key, seed)

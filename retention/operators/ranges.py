@@ -10,8 +10,8 @@ from retention.sources.scratch import stage
 RANGE = "range_no"
 
 
-def sorted_ranges(rows: DataFrame, keys: list[str], name: str, count: int | None = None) -> DataFrame:
-    """One row per value of ``keys``, with the number of its range in ``range_no``.
+def sorted_ranges(rows: DataFrame, keys: list[str], name: str, count: int | None = None, unique: bool = False) -> DataFrame:
+    """The rows with the number of their range in ``range_no``; one row per value of ``keys`` if ``unique``.
 
     Every key in a range is smaller than every key in the next one, so a group of
     any size is spread over neighbouring ranges. Spark picks the bounds from a
@@ -21,4 +21,4 @@ def sorted_ranges(rows: DataFrame, keys: list[str], name: str, count: int | None
     """
     columns = [*([count] if count else []), *keys]
     ranged = rows.repartitionByRange(*columns).withColumn(RANGE, F.spark_partition_id())
-    return stage(ranged.dropDuplicates(keys), name)
+    return stage(ranged.dropDuplicates(keys) if unique else ranged, name)

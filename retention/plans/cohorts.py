@@ -143,6 +143,59 @@ def cohort_churn_rates(spark: SparkSession, data_dir: str, settings: Settings =
     )
 
 
+def cohort_retention_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Share of each monthly cohort of new customers that is active so many months later.
+
+    A customer joins in the month of its earliest row and is active in every month
+    with a row. Months without an active customer of the cohort have no row.
+    """
+    dated = read_panel(spark, data_dir).where(F.col("customer_id").isNotNull() & F.col("date").isNotNull())
+    active = dated.select("customer_id", month_start("date").alias("month")).distinct()
+    joined = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    months = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    counts = joined.groupBy("cohort_month", months.cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers")
+    )
+    founders = F.max(F.when(F.col("months_since") == 0, F.col("active_customers")))
+    return counts.withColumn("cohort_customers", founders.over(Window.partitionBy("cohort_month"))).select(
+        "cohort_month",
+        "months_since",
+        "cohort_customers",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention"),
+    )
+
+
+def customer_segment_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, idle_days: int = 28, new_days: int = 180
+) -> DataFrame:
+    """Every customer's segment (at-risk, new or loyal) with its spend, tenure and plan mix.
+
+    At risk: no row for ``idle_days`` or no dated row at all. New: an account younger
+    than ``new_days``. All others, those without a known start included, are loyal.
+    """
+    profile = P.panel_profile(read_panel(spark, data_dir), settings).select(
+        "*",
+        F.datediff(date_lit(settings.as_of), F.col("first_issuing_date")).alias("tenure_days"),
+        F.datediff(date_lit(settings.as_of), F.col("last_date")).alias("recency_days"),
+    )
+    idle = F.col("recency_days").isNull() | (F.col("recency_days") >= idle_days)
+    segment = F.when(idle, "at-risk").when(F.col("tenure_days") < new_days, "new").otherwise("loyal")
+    return profile.select(
+        "customer_id",
+        segment.alias("segment"),
+        # Missing amounts count as the customer's mean.
+        (F.col("avg_amount") * F.col("n_rows")).alias("total_spend"),
+        "avg_amount",
+        "tenure_days",
+        "recency_days",
+        "last_plan",
+        "premium_ratio",
+        "standard_ratio",
+        "basic_ratio",
+    )
+
+
 def customer_draw(key: str, seed: int):
     """A uniform number in [0, 1) from a seeded hash of the key: the same key always draws the same."""
     h = F.xxhash64(F.lit(seed), F.lit("sample"), F.col(key))

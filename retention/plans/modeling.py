@@ -153,10 +153,26 @@ def one_hot_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return indexer.transform(table).select("row_id", "plan_type", onehot.alias("plan_onehot"))
 
 
+def load_preparation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> PipelineModel:
+    """The stages that ``prepare_feature_matrix`` fitted on this input with these settings."""
+    place = storage.table_location(spark, data_dir, "feature_preparation")
+    version = storage.finished_version(spark, place, _model_key(spark, data_dir, settings, settings.split_key))
+    if version is None:
+        raise FileNotFoundError(f"no fitted preparation under {place}; run prepare_feature_matrix first")
+    return PipelineModel.load(f"{version}/pipeline")
+
+
 def prepare_feature_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Encoded, filled and scaled features (13 doubles), fitted on training rows only."""
+    """Encoded, filled and scaled features (13 doubles), fitted on training rows only.
+
+    The fitted stages are stored, so that later rows can be prepared in the same way.
+    """
     rows = split_rows(spark, data_dir, settings)
     prep, _ = PR.fit_preparation(rows)
+    place = storage.table_location(spark, data_dir, "feature_preparation")
+    version = storage.new_version(place, _model_key(spark, data_dir, settings, settings.split_key))
+    prep.save(f"{version}/pipeline")
+    storage.publish(spark, version)
     return prep.transform(rows).select(
         "row_id", "customer_id", "is_test", F.col("churn").alias("label"), PR.feature_array().alias("features")
     )
@@ -223,12 +239,12 @@ def score_new_records(spark: SparkSession, data_dir: str, settings: Settings = D
 
 
 def model_save_load_roundtrip(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Save every fitted stage, reload it, and compare scores of the two models."""
-    path = trained_model_dir(spark, data_dir, settings)
-    in_memory = PipelineModel.load(f"{path}/pipeline")
-    copy_path = storage.table_location(spark, data_dir, "churn_model_copy")
-    in_memory.write().overwrite().save(copy_path)
-    reloaded = PipelineModel.load(copy_path)
+    """Fit the model, save every fitted stage, reload it, and compare the scores of the two."""
+    in_memory, _ = M.fit_pipeline(split_rows(spark, data_dir, settings), M.boosted_trees(settings))
+    key = _model_key(spark, data_dir, settings, settings.split_key)
+    path = storage.new_version(storage.table_location(spark, data_dir, "churn_model_copy"), key)
+    in_memory.save(path)
+    reloaded = PipelineModel.load(path)
     requests = read_requests(spark, data_dir)
     before = M.score(in_memory, requests).select("request_id", F.col("churn_probability").alias("prob_before"))
     after = M.score(reloaded, requests).select("request_id", F.col("churn_probability").alias("prob_after"))

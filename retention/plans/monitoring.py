@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retention.functions import mcc, month_start, ratio_or_zero, utc_date
 from retention.operators import evaluation as E
+from retention.operators.ranges import RANGE, sorted_ranges
 from retention.settings import DEFAULTS, Settings
 from retention.sources import storage
 from retention.sources.tables import read_predictions
@@ -97,6 +98,45 @@ def score_drift_by_month(spark: SparkSession, data_dir: str, settings: Settings
     )
 
 
+def score_calibration_by_decile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Predicted probability against the observed churn rate in each tenth of every model's scores.
+
+    Scores are ranked inside sorted ranges and shifted by the sizes of the ranges
+    before, so that no model's log has to fit in one task. Tenths differ by at most
+    one row, the larger ones first.
+    """
+    p = F.col("churn_probability")
+    known = _log(spark, data_dir).where(F.col("label").isin(0, 1) & p.between(0.0, 1.0))
+    keys = ["model_name", "churn_probability", "prediction_id"]
+    scores = sorted_ranges(known.select(*keys, "label"), keys, "scores")
+    by_model = Window.partitionBy("model_name")
+    earlier = by_model.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = scores.groupBy("model_name", RANGE).agg(F.count(F.lit(1)).alias("size")).select(
+        "model_name",
+        RANGE,
+        F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"),
+        F.sum("size").over(by_model).alias("total"),
+    )
+    within = Window.partitionBy("model_name", RANGE).orderBy("churn_probability", "prediction_id")
+    ranked = scores.withColumn("place", F.row_number().over(within)).join(sizes, ["model_name", RANGE])
+    tenths = ranked.selectExpr(
+        "*", "before + place - 1 AS position", "total div 10 AS small", "total % 10 AS larger"
+    ).selectExpr(
+        "*",
+        """CAST(1 + CASE WHEN position < larger * (small + 1) THEN position div (small + 1)
+           ELSE larger + (position - larger * (small + 1)) div greatest(small, 1) END AS INT) AS decile""",
+    )
+    churned = F.count_if(F.col("label") == 1)
+    return tenths.groupBy("model_name", "decile").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(p).alias("min_probability"),
+        F.max(p).alias("max_probability"),
+        F.avg(p).alias("mean_probability"),
+        churned.alias("churned"),
+        (churned / F.count(F.lit(1))).alias("churn_rate"),
+    )
+
+
 def latest_prediction_per_row(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each model's latest scoring of each panel row (later scored_at, then greater prediction_id)."""
     log = _log(spark, data_dir)

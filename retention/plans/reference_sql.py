@@ -597,3 +597,47 @@ def all_queries() -> dict[str, str]:
         for name, text in globals().items()
         if name.endswith("_SQL") and isinstance(text, str)
     }
+
+COHORT_RETENTION_MATRIX_SQL = """
+WITH active AS (
+    SELECT DISTINCT customer_id, CAST(date_trunc('month', date) AS DATE) AS month
+    FROM account_history WHERE customer_id IS NOT NULL AND date IS NOT NULL
+), joined AS (
+    SELECT month, min(month) OVER (PARTITION BY customer_id) AS cohort_month FROM active
+), counts AS (
+    SELECT cohort_month, CAST(datediff('month', cohort_month, month) AS INTEGER) AS months_since,
+           count(*) AS active_customers
+    FROM joined GROUP BY ALL
+), cohorts AS (
+    SELECT cohort_month, active_customers AS cohort_customers FROM counts WHERE months_since = 0
+)
+SELECT cohort_month, months_since, cohort_customers, active_customers,
+       active_customers / cohort_customers AS retention
+FROM counts JOIN cohorts USING (cohort_month)
+"""
+
+CUSTOMER_SEGMENT_SUMMARY_SQL = f"""
+WITH customers AS (
+    SELECT customer_id, sum(transaction_amount) AS total_spend, max(avg_transaction_amount) AS avg_amount,
+           CAST(DATE '2024-03-01' - min(issuing_date) AS INTEGER) AS tenure_days,
+           max(days_since_last_txn) AS recency_days, max(last_plan) AS last_plan,
+           max(premium_ratio) AS premium_ratio, max(standard_ratio) AS standard_ratio, max(basic_ratio) AS basic_ratio
+    FROM ({ENRICH_PANEL_SQL}) GROUP BY customer_id
+)
+SELECT customer_id,
+       CASE WHEN recency_days IS NULL OR recency_days >= 28 THEN 'at-risk'
+            WHEN tenure_days < 180 THEN 'new' ELSE 'loyal' END AS segment,
+       total_spend, avg_amount, tenure_days, recency_days, last_plan, premium_ratio, standard_ratio, basic_ratio
+FROM customers
+"""
+
+SCORE_CALIBRATION_BY_DECILE_SQL = """
+WITH ranked AS (
+    SELECT model_name, churn_probability AS p, label,
+           CAST(ntile(10) OVER (PARTITION BY model_name ORDER BY churn_probability, prediction_id) AS INTEGER) AS decile
+    FROM prediction_log WHERE label IN (0, 1) AND churn_probability BETWEEN 0 AND 1
+)
+SELECT model_name, decile, count(*) AS n, min(p) AS min_probability, max(p) AS max_probability,
+       avg(p) AS mean_probability, CAST(sum(label) AS BIGINT) AS churned, sum(label) / count(*) AS churn_rate
+FROM ranked GROUP BY model_name, decile
+"""

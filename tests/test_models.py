@@ -166,3 +166,21 @@ def test_same_rows_and_seed_give_same_model(spark):
         model, _ = M.fit_pipeline(source, M.boosted_trees(settings))
         scores.append(sorted((r["request_id"], r["churn_probability"]) for r in M.score(model, requests).collect()))
     assert scores[0] == scores[1]
+
+
+def test_roundtrip_job_scores_with_the_fitted_model(spark):
+    from retention.plans import modeling as MO
+
+    rows = MO.model_save_load_roundtrip(spark, data_dir("sf0.001"), DEFAULTS.replace(num_trees=3)).collect()
+    assert len(rows) == read_requests(spark, data_dir("sf0.001")).count()
+    assert all(r["same"] == 1 and r["prob_before"] == r["prob_after"] for r in rows)
+
+
+def test_stored_preparation_gives_the_same_matrix(spark):
+    from retention.plans import modeling as MO
+
+    folder = data_dir("sf0.001")
+    matrix = MO.prepare_feature_matrix(spark, folder)
+    again = MO.load_preparation(spark, folder).transform(MO.split_rows(spark, folder))
+    want = {r["row_id"]: r["features"] for r in matrix.collect()}
+    assert {r["row_id"]: r["f"] for r in again.select("row_id", PR.feature_array().alias("f")).collect()} == want
