@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retention.functions import date_lit, month_start
+from retention.functions import date_lit, finite, month_start
 from retention.operators import panel as P
-from retention.settings import DEFAULTS, Settings
+from retention.settings import DEFAULTS, PLAN_PREMIUM, Settings
 from retention.sources import storage
 from retention.sources.tables import read_panel
 
@@ -70,6 +70,99 @@ def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
     return out
 
 
+def snapshots_at(panel: DataFrame, cutoffs: list[dt.date], horizon_days: int) -> DataFrame:
+    """The rows of ``features_at`` for every cutoff, each with the label ``horizon_churn``, from one scan.
+
+    To a cutoff, a panel row is either known (dated and loaded before it) or
+    tells that the customer is active in the ``horizon_days`` from it on. Rows
+    with the same customer, plan and part in all cutoffs are summed up first;
+    only these sums are repeated for each cutoff that they matter to.
+    """
+    calendar = F.array(
+        *[
+            F.struct(
+                date_lit(c).alias("cutoff"),
+                F.lit(dt.datetime(c.year, c.month, c.day, tzinfo=dt.timezone.utc)).alias("midnight"),
+                date_lit(c + dt.timedelta(days=horizon_days - 1)).alias("end"),
+            )
+            for c in cutoffs
+        ]
+    )
+    day, loaded = F.col("date"), F.col("ingested_at")
+    parts = F.transform(
+        calendar,
+        lambda c: F.struct(
+            c["cutoff"].alias("cutoff"),
+            F.coalesce((day < c["cutoff"]) & (loaded < c["midnight"]), F.lit(False)).alias("known"),
+            day.between(c["cutoff"], c["end"]).alias("active"),
+        ),
+    )
+    amount = finite("transaction_amount")
+    rows = panel.where(F.col("customer_id").isNotNull() & day.isNotNull()).dropDuplicates(["row_id"])
+    sums = (
+        rows.withColumn("parts", F.filter(parts, lambda p: p["known"] | p["active"]))
+        .groupBy("customer_id", "plan_type", "parts")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count(amount).alias("amounts"),
+            F.sum(amount).alias("total"),
+            (F.var_pop(amount) * F.count(amount)).alias("m2"),
+            F.max(F.struct("date", "row_id", "plan_type")).alias("last_row"),
+        )
+    )
+    known_columns = ["plan_type", "n", "amounts", "total", "m2", "last_row"]
+    each = sums.select("customer_id", *known_columns, F.inline("parts")).select(
+        "customer_id", "cutoff", "active", *[F.when(F.col("known"), F.col(c)).alias(c) for c in known_columns]
+    )
+    snapshot = Window.partitionBy("customer_id", "cutoff")
+    mean = F.try_divide(F.sum("total").over(snapshot), F.sum("amounts").over(snapshot))
+    off_mean = F.try_divide("total", "amounts") - F.col("mean")
+    by_plan = (
+        each.withColumn("mean", mean)
+        .groupBy("customer_id", "cutoff", "plan_type")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("amounts").alias("amounts"),
+            F.max("mean").alias("mean"),
+            F.sum(F.col("m2") + F.col("amounts") * off_mean * off_mean).alias("m2"),
+            F.max("last_row").alias("last_row"),
+            F.max("active").alias("active"),
+        )
+    )
+    plan = F.col("plan_type")
+    customers = (
+        by_plan.groupBy("customer_id", "cutoff")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("amounts").alias("amounts"),
+            F.max("mean").alias("mean"),
+            F.sum("m2").alias("m2"),
+            F.max("last_row").alias("last_row"),
+            F.max("active").alias("active"),
+            F.count(plan).alias("plans"),
+            F.min(F.when(plan.isNotNull(), F.struct(-F.col("n"), plan)))["plan_type"].alias("plan_mode"),
+            F.coalesce(F.sum(F.when(plan == PLAN_PREMIUM, F.col("n"))), F.lit(0)).alias("premium"),
+            F.coalesce(F.sum(F.when(plan.isNull(), F.col("n"))), F.lit(0)).alias("unknown"),
+        )
+        .where("n > 0")
+    )
+    count = F.when(F.col("amounts") > 0, F.col("n")).otherwise(F.lit(0)).cast("long")
+    filled = F.when(F.col("plan_mode") == PLAN_PREMIUM, F.col("unknown")).otherwise(F.lit(0))
+    return customers.select(
+        "cutoff",
+        "customer_id",
+        count.alias("txn_count"),
+        F.col("mean").alias("avg_amount"),
+        F.when(count >= 2, F.sqrt(F.col("m2") / (F.col("n") - 1))).otherwise(F.lit(0.0)).alias("std_amount"),
+        F.col("last_row.date").alias("last_date"),
+        F.datediff("cutoff", "last_row.date").alias("recency_days"),
+        (F.col("plans") - 1).cast("int").alias("plan_switch_count"),
+        F.coalesce("last_row.plan_type", "plan_mode").alias("last_plan"),
+        ((F.col("premium") + filled) / F.col("n")).alias("premium_ratio"),
+        (~F.col("active")).cast("int").alias("horizon_churn"),
+    )
+
+
 def monthly_training_snapshots(
     spark: SparkSession,
     data_dir: str,
@@ -78,31 +171,16 @@ def monthly_training_snapshots(
     last: dt.date = dt.date(2024, 1, 1),
     horizon_days: int = 59,
 ) -> DataFrame:
-    """One labelled snapshot per month: features known at the cutoff, churn over the next 59 days."""
-    panel = read_panel(spark, data_dir)
-    rows = panel.dropDuplicates(["row_id"]).where(F.col("customer_id").isNotNull())
-    snapshots = []
-    for cutoff in month_starts(first, last):
-        feats = features_at(panel, cutoff, settings)
-        end = cutoff + dt.timedelta(days=horizon_days - 1)
-        active = (
-            rows.where(F.col("date").between(date_lit(cutoff), date_lit(end)))
-            .select("customer_id")
-            .distinct()
-            .withColumn("active", F.lit(1))
-        )
-        labelled = feats.join(active, "customer_id", "left").select(
-            date_lit(cutoff).alias("cutoff"),
-            *PIT_COLUMNS,
-            (F.lit(1) - F.coalesce(F.col("active"), F.lit(0))).cast("int").alias("horizon_churn"),
-        )
-        snapshots.append(labelled)
-    union = snapshots[0]
-    for s in snapshots[1:]:
-        union = union.unionByName(s)
-    return storage.write_table(union, storage.table_location(spark, data_dir, "training_snapshots"), ["cutoff"]).select(
-        "cutoff", *PIT_COLUMNS, "horizon_churn"
-    )
+    """One labelled snapshot per month: features known at the cutoff, churn over the next 59 days.
+
+    Each state of the panel and set of cutoffs is stored on its own.
+    """
+    snapshots = snapshots_at(read_panel(spark, data_dir), month_starts(first, last), horizon_days)
+    place = storage.table_location(spark, data_dir, "training_snapshots")
+    version = storage.new_version(place, storage.state_key(spark, data_dir, ["account_history"], first, last, horizon_days))
+    stored = storage.write_table(snapshots, f"{version}/rows", ["cutoff"])
+    storage.publish(spark, version)
+    return stored.select(*snapshots.columns)
 
 
 def plan_transition_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

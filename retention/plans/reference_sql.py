@@ -369,7 +369,7 @@ SELECT source_file, line_no, arrived_at, row_id, customer_id, "date", issuing_da
 FROM delivered
 """
 
-UPSERT_PANEL_DELIVERY_SQL = DELIVERY_FIELDS_CTE + """,
+RECORD_VERSIONS_CTE = DELIVERY_FIELDS_CTE + """,
 versions AS (
   SELECT row_id, customer_id, "date", issuing_date, transaction_amount, plan_type, churn,
          ingested_at AS t, 0 AS prio, '' AS f, CAST(0 AS BIGINT) AS l
@@ -378,13 +378,36 @@ versions AS (
   SELECT row_id, customer_id, "date", issuing_date, transaction_amount, plan_type, churn,
          arrived_at, 1, source_file, line_no
   FROM delivered
-)
+)"""
+
+UPSERT_PANEL_DELIVERY_SQL = RECORD_VERSIONS_CTE + """
 SELECT row_id, customer_id, "date", issuing_date, transaction_amount, plan_type, churn, t AS ingested_at
 FROM (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY t DESC, prio DESC, f DESC, l DESC) AS rn
       FROM versions)
 WHERE rn = 1
 """
 
+PANEL_VERSION_HISTORY_SQL = RECORD_VERSIONS_CTE + """,
+winners AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY row_id, t ORDER BY prio DESC, f DESC, l DESC) AS rn
+                 FROM versions)
+  WHERE rn = 1
+),
+compared AS (
+  SELECT *, lag(t) OVER w IS NULL
+    OR customer_id IS DISTINCT FROM lag(customer_id) OVER w
+    OR "date" IS DISTINCT FROM lag("date") OVER w
+    OR issuing_date IS DISTINCT FROM lag(issuing_date) OVER w
+    OR transaction_amount IS DISTINCT FROM lag(transaction_amount) OVER w
+    OR plan_type IS DISTINCT FROM lag(plan_type) OVER w
+    OR churn IS DISTINCT FROM lag(churn) OVER w AS changed
+  FROM winners WINDOW w AS (PARTITION BY row_id ORDER BY t)
+)
+SELECT row_id, customer_id, "date", issuing_date, transaction_amount, plan_type, churn, t AS valid_from,
+       lead(t) OVER (PARTITION BY row_id ORDER BY t) AS valid_to
+FROM compared WHERE changed
+"""
+
 INFER_DELIVERY_TYPES_SQL = """
 WITH v AS (
   SELECT 'row_id' AS field, row_id AS text FROM panel_delivery

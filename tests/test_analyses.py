@@ -98,3 +98,25 @@ def test_csv_round_trip_keeps_nulls_empty_strings_and_long_text(spark):
     csv_io.write_csv(df, path)
     back = csv_io.read_csv(spark, path, MODEL_TABLE_SCHEMA)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_monthly_snapshots_equal_single_cutoffs(spark):
+    """Each snapshot holds the point-in-time features of its cutoff, and the label follows from later rows."""
+    snapshots = [r.asDict() for r in cohorts.monthly_training_snapshots(spark, data_dir("sf0.001")).collect()]
+    assert len({r["cutoff"] for r in snapshots}) == 13
+    seen = read_panel(spark, data_dir("sf0.001")).where("customer_id is not null and date is not null").select("customer_id", "date").collect()
+    for cutoff in (dt.date(2023, 1, 1), dt.date(2023, 8, 1), dt.date(2024, 1, 1)):
+        got = {r["customer_id"]: r for r in snapshots if r["cutoff"] == cutoff}
+        want = {r["customer_id"]: r.asDict() for r in cohorts.point_in_time_features(spark, data_dir("sf0.001"), cutoff=cutoff).collect()}
+        assert got.keys() == want.keys() and want
+        active = {r["customer_id"] for r in seen if cutoff <= r["date"] <= cutoff + dt.timedelta(days=58)}
+        for customer, row in want.items():
+            for name, value in row.items():
+                same = math.isclose(got[customer][name], value, rel_tol=1e-9, abs_tol=1e-9) if isinstance(value, float) else got[customer][name] == value
+                assert same, (cutoff, customer, name, got[customer][name], value)
+            assert got[customer]["horizon_churn"] == int(customer not in active)
+
+
+def test_snapshots_of_an_empty_panel(spark):
+    empty = spark.createDataFrame([], PANEL_SCHEMA)
+    assert cohorts.snapshots_at(empty, [dt.date(2023, 1, 1)], 59).count() == 0
