@@ -55,8 +55,8 @@ def with_label(df: DataFrame) -> DataFrame:
 ROWS_PER_TRAINING_PARTITION = 100_000
 
 
-def deterministic_layout(df: DataFrame, key: str = "row_id") -> DataFrame:
-    """Rows hash-partitioned by ``key`` and sorted within partitions.
+def deterministic_layout(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows hash-partitioned by ``keys`` and sorted within partitions.
 
     Tree learners sample split candidates per partition, so a fixed layout
     makes the same rows and seed give the same model on every run, however
@@ -64,7 +64,7 @@ def deterministic_layout(df: DataFrame, key: str = "row_id") -> DataFrame:
     (about ``ROWS_PER_TRAINING_PARTITION`` each).
     """
     wanted = -(-df.count() // ROWS_PER_TRAINING_PARTITION)
-    return df.repartition(max(2, wanted), key).sortWithinPartitions(key)
+    return df.repartition(max(2, wanted), *keys).sortWithinPartitions(*keys)
 
 
 def fit_pipeline(rows: DataFrame, classifier) -> tuple[PipelineModel, list[dict]]:
@@ -73,7 +73,7 @@ def fit_pipeline(rows: DataFrame, classifier) -> tuple[PipelineModel, list[dict]
     Returns one PipelineModel holding every fitted stage, and the feature statistics.
     """
     prep, stats = fit_preparation(rows)
-    train = deterministic_layout(with_label(prep.transform(training_rows(rows))))
+    train = deterministic_layout(with_label(prep.transform(training_rows(rows))), "row_id")
     fitted = classifier.fit(train)
     return PipelineModel(stages=[*prep.stages, fitted]), stats
 
