@@ -12,6 +12,7 @@ from __future__ import annotations
 import ctypes
 import gc
 import os
+from itertools import chain, islice
 from threading import Timer
 
 import numpy as np
@@ -49,15 +50,15 @@ class ChunkEncoder:
         codes, known = self._codes, len(self._codes)
         places = np.fromiter([codes.setdefault(chunk, len(codes)) for chunk in chunks], np.int64, len(chunks))
         if len(codes) > known:
-            new = [c for c, code in zip(chunks, places.tolist(), strict=True) if code >= known]
-            new = [(c[0] if isinstance(c, tuple) else b" " + c).decode(errors="replace") for c in dict.fromkeys(new)]
+            latest = list(islice(reversed(codes), len(codes) - known))[::-1]
+            new = [(c[0] if isinstance(c, tuple) else b" " + c).decode(errors="replace") for c in latest]
             encoded = []
             for k in range(0, len(new), ENCODED_TOGETHER):
                 encoded += [e.ids for e in self.tokenizer.encode_batch_fast(new[k : k + ENCODED_TOGETHER], add_special_tokens=False)]
             lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
             self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
             self._lengths = np.concatenate([self._lengths, lengths])
-            self._ids = np.concatenate([self._ids, np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))])
+            self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths.sum()))])
             self._open = np.concatenate([self._open, [not c or c[-1].isspace() for c in new]])
         return places
 
