@@ -4,9 +4,11 @@ A vector is described by its nearest reference points (pivots) in order of
 nearness. Vectors pointing in nearly the same direction share most of them, so
 only vectors that share at least two pivots are compared: an inverted list per
 pivot brings its vectors together, a second pivot narrows the list, and the
-cosine in double precision decides. Every vector is indexed; the pivots are a
-sample whose size grows with the square root of the table, which keeps both
-the lists and the search for the nearest pivots short.
+cosine in double precision decides. Every vector is indexed; the number of
+pivots grows with the square root of the table, which keeps both the lists and
+the search for the nearest pivots short. Pivots are sampled vectors that lie
+apart, filled up with random directions: were many of them in one dense group,
+its members would order them by their own noise and share hardly any.
 """
 
 from __future__ import annotations
@@ -24,6 +26,10 @@ from retention.sources.scratch import stage
 
 NEAREST = 8
 PIVOTS_PER_ROOT = 4
+#: Sampled vectors with a higher cosine than this to a pivot don't become pivots.
+PIVOT_COSINE = 0.8
+#: Pairs of vectors compared at a time.
+PAIRS = 1_000_000
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -32,6 +38,17 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def spread_pivots(sample: np.ndarray) -> np.ndarray:
+    """As many unit vectors as in ``sample``: those of it that lie apart, then random directions."""
+    unit, free, kept = _unit(sample), np.ones(len(sample), bool), []
+    for k in range(len(unit)):
+        if free[k]:
+            kept.append(k)
+            free &= unit @ unit[k] <= PIVOT_COSINE
+    directions = np.random.default_rng(sample.shape[1]).normal(size=(len(unit) - len(kept), unit.shape[1]))
+    return np.concatenate([unit[kept], _unit(directions)])
+
+
 def _nearest(pivots: dict[int, np.ndarray]):
     """Column function: the numbers of a vector's nearest pivots, nearest first.
 
@@ -78,17 +95,19 @@ def list_links(frame: pd.DataFrame, least_cosine: float) -> pd.DataFrame:
     for rows, others in zip(*(np.split(x, np.flatnonzero(np.diff(second)) + 1) for x in (row, second)), strict=True):
         if len(rows) < 2:
             continue
-        a, b = np.nonzero(np.triu(vectors[rows] @ vectors[rows].T >= least_cosine, 1))
-        a, b = rows[a], rows[b]
-        in_both = (shared[a][:, :, None] == shared[b][:, None, :]).any(2)
-        first_here = ~(in_both & (shared[a] < others[0]) & (shared[a] != pivot)).any(1)
-        keep = first_here & (block[a] != block[b]) if across else first_here
-        a, b = a[keep], b[keep]
-        np.add.at(links, a, copies[b])
-        np.add.at(links, b, copies[a])
-        members, roots = forest(ids[a], ids[b])
-        left.append(members)
-        right.append(roots)
+        step = max(1, PAIRS // len(rows))
+        for start in range(0, len(rows), step):
+            a, b = np.nonzero(np.triu(vectors[rows[start : start + step]] @ vectors[rows[start:]].T >= least_cosine, 1))
+            a, b = rows[start + a], rows[start + b]
+            in_both = (shared[a][:, :, None] == shared[b][:, None, :]).any(2)
+            first_here = ~(in_both & (shared[a] < others[0]) & (shared[a] != pivot)).any(1)
+            keep = first_here & (block[a] != block[b]) if across else first_here
+            a, b = a[keep], b[keep]
+            np.add.at(links, a, copies[b])
+            np.add.at(links, b, copies[a])
+            members, roots = forest(ids[a], ids[b])
+            left.append(members)
+            right.append(roots)
     reached = dict(zip(*forest(np.concatenate(left), np.concatenate(right)), strict=True)) if left else {}
     linked = np.flatnonzero(links)
     return pd.DataFrame({"a": ids[linked], "b": [reached[i] for i in ids[linked].tolist()], "links": links[linked]})
@@ -115,7 +134,7 @@ def near_vectors(
     by_size: dict[int, list[list[float]]] = {}
     for (vector,) in distinct.orderBy(F.xxhash64("first_id"), "first_id").limit(wanted).select("vector").collect():
         by_size.setdefault(len(vector), []).append(vector)
-    pivots = {size: _unit(np.array(own, np.float64)) for size, own in by_size.items()}
+    pivots = {size: spread_pivots(np.array(own, np.float64)) for size, own in by_size.items()}
     listed = distinct.withColumn("nearest", _nearest(pivots)("vector")).withColumn("pivot", F.explode("nearest"))
     average = max(64, count * NEAREST // wanted)
     found = stage(
