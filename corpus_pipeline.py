@@ -24,12 +24,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id.
 
-    Of repeated rows with that id one stays. Documents without an id stay only
-    where their group has no other member with one.
+    Different texts with the same id, or without one, are documents of their
+    own. Documents without an id stay only where their group has no other
+    member with one.
     """
-    groups = simhash.near_copies(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    keyed = docs.withColumn("key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.sha2("text", 256).alias("digest")))
+    kept = simhash.near_copies(keyed, "key").where("key = component_id").select("key").distinct()
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -95,6 +95,19 @@ def test_page_languages_on_held_out_pages(spark):
     assert np.mean([truth[r["page_id"]] == r["language"] for r in got if r["page_id"] in truth]) > 0.97
 
 
+def test_different_texts_with_one_id_or_none_are_kept(spark):
+    import corpus_pipeline
+
+    rng = random.Random(12)
+    texts = ["".join(rng.choice("abcdefgh    ") for _ in range(600)) for _ in range(12)]
+    named = [(7, texts[0]), (7, texts[1]), (7, texts[1]), (8, texts[1]), (None, texts[1])]
+    unnamed = [(None, t) for t in texts[2:]] + [(None, texts[2])]
+    docs = spark.createDataFrame(named + unnamed, "doc_id long, text string").repartition(3)
+    left = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(7, texts[0]), (7, texts[1]), *((None, t) for t in texts[2:])], key=str)
+
+
 def test_pipeline_keeps_clean_texts_and_acts_on_the_rest(spark, tmp_path):
     import corpus_pipeline
 
