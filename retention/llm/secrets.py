@@ -3,7 +3,9 @@
 Subword vocabularies are learned from ordinary writing, so words and names take
 few tokens while random strings take one for every character or two. A long
 run of key characters with few characters per token is reported as ``random``
-unless it is a plain number, a digest of a common length or a UUID.
+unless it is a plain number, a digest of a common length or a UUID. Where words
+are joined to a random string, as in paths and settings, only the stretch of
+parts that takes many tokens is reported.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 from pyspark.sql import DataFrame
@@ -29,6 +31,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _RUN = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_CHARACTERS},}}")
 _UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+_PART = re.compile(rf"(?<![A-Za-z0-9]){_UUID.pattern}(?![A-Za-z0-9])|[A-Za-z0-9]+")
 _HEX_ONLY = re.compile(r"[0-9a-f]+|[0-9A-F]+")
 #: Hex digits of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512.
 DIGEST_LENGTHS = (32, 40, 56, 64, 96, 128)
@@ -50,6 +53,30 @@ def known_form(run: str) -> bool:
     return run.isdigit() or bool(_UUID.fullmatch(run)) or (len(run) in DIGEST_LENGTHS and bool(_HEX_ONLY.fullmatch(run)))
 
 
+def random_stretches(run: str, tokens_in: Callable[[str], int]) -> Iterator[tuple[int, int]]:
+    """Stretches of the parts between separators that have too many tokens for their length.
+
+    A part counts for a stretch by the tokens it has beyond what its length
+    allows, and against it by those it lacks. Numbers never count for one, and
+    known forms end it.
+    """
+    start = end = 0
+    total = best = 0.0
+    for m in _PART.finditer(run):
+        known = len(m[0]) >= LEAST_CHARACTERS and known_form(m[0])
+        excess = 0.0 if known else MOST_PER_TOKEN * tokens_in(m[0]) - len(m[0])
+        total += min(excess, 0.0) if m[0].isdigit() else excess
+        if known or total <= 0:
+            if end - start >= LEAST_CHARACTERS:
+                yield start, end
+            start = end = m.end()
+            total = best = 0.0
+        elif total > best:
+            start, end, best = start if best else m.start(), m.end(), total
+    if end - start >= LEAST_CHARACTERS:
+        yield start, end
+
+
 def secrets_in(text: str, rank_file: str) -> Iterator[tuple[str, int, int, float]]:
     if ":" in text or "=" in text:
         for m in _ASSIGN.finditer(text):
@@ -61,9 +88,10 @@ def secrets_in(text: str, rank_file: str) -> Iterator[tuple[str, int, int, float
         yield "hex", *m.span(), 1.0
     for m in _RUN.finditer(text):
         if not known_form(m[0]):
-            per_token = len(m[0]) / len(_encoding(rank_file).encode_ordinary(m[0]))
-            if per_token <= MOST_PER_TOKEN:
-                yield "random", *m.span(), 1 / per_token
+            tokens_in = lambda part: len(_encoding(rank_file).encode_ordinary(part))
+            whole = len(m[0]) <= MOST_PER_TOKEN * tokens_in(m[0])
+            for start, end in [(0, len(m[0]))] if whole else random_stretches(m[0], tokens_in):
+                yield "random", m.start() + start, m.start() + end, tokens_in(m[0][start:end]) / (end - start)
 
 
 def find_secrets(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFrame:
