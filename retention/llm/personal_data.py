@@ -28,6 +28,17 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: Characters of an account number in each country that has them.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ OM TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+        28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+_ACCOUNTS = {length: re.compile(rf"[A-Z0-9](?: ?[A-Z0-9]){{{length - 1}}}(?![A-Za-z0-9])") for length in set(IBAN_LENGTHS.values())}
 _LOCAL_PHONE = re.compile(r"(?<![0-9+(.-])(?:\([0-9]{3}\) |[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])")
 #: Score without context, and words nearby that speak for a kind.
 PRIORS = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.8, "iban": 0.9, "local_phone": 0.3}
@@ -64,6 +75,19 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", done)
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Capitals and numbers may follow an account number, so it ends where its country says."""
+    at = 0
+    while m := _IBAN.search(text, at):
+        length = IBAN_LENGTHS.get(m[0][:2])
+        account = _ACCOUNTS[length].match(text, m.start()) if length else m
+        if account and mod97(account[0].replace(" ", "")):
+            yield account.span()
+            at = account.end()
+        else:
+            at = m.start() + 1
+
+
 def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
     yield from (("email", a, b) for a, b in _emails(text))
     for m in _IP.finditer(text):
@@ -76,9 +100,7 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
     for m in _PHONE.finditer(text) if "+" in text else ():
         if 10 <= sum(c.isdigit() for c in m[0]) <= 15:
             yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+    yield from (("iban", a, b) for a, b in _accounts(text))
     for m in _LOCAL_PHONE.finditer(text):
         yield "local_phone", *m.span()
 
