@@ -8,7 +8,8 @@ large for one set is worked off in several passes, each with a bounded set.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -122,6 +123,14 @@ def _scanner(passages: Passages):
     return column
 
 
+def _with_findings(docs: DataFrame, sets: Iterable[Passages], text_col: str, column: str) -> DataFrame:
+    docs = docs.withColumn(column, F.lit(None).cast(FINDINGS))
+    for n, passages in enumerate(sets):
+        docs = stage(docs, "findings") if n else docs
+        docs = docs.withColumn(column, _scanner(passages)(F.col(text_col).cast("binary"), column))
+    return docs
+
+
 def find_passages(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -138,11 +147,7 @@ def find_passages(
     Null and empty texts have no words; items without an id or words match
     nothing; repeated rows are scanned like others.
     """
-    docs = docs.withColumn("findings", F.lit(None).cast(FINDINGS))
-    for n, passages in enumerate(passes(benchmark, item_col, item_text_col, window_words, pass_words)):
-        docs = stage(docs, "findings") if n else docs
-        docs = docs.withColumn("findings", _scanner(passages)(F.col(text_col).cast("binary"), "findings"))
-    return docs
+    return _with_findings(docs, passes(benchmark, item_col, item_text_col, window_words, pass_words), text_col, "findings")
 
 
 def cut_spans(text: bytes, spans: list[tuple[int, int]]) -> str | None:
@@ -172,6 +177,15 @@ def _cutter(passages: Passages):
     return column.asNondeterministic()  # so that the condition on it does not run it again
 
 
+def _cut_found(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """What `_cutter` gives, from spans found before."""
+    rows = []
+    for text, found in zip(texts, spans, strict=True):
+        places = [(s["first"], s["last"]) for s in found.as_py() or ()]
+        rows.append({"hit": bool(places), "left": cut_spans(text.as_py(), places) if places else None})
+    return pa.array(rows, pa.struct([("hit", pa.bool_()), ("left", pa.string())]))
+
+
 def remove_passages(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -184,11 +198,17 @@ def remove_passages(
     """``docs`` with benchmark passages cut out of their texts; texts of nothing else go.
 
     All other rows and texts stay as they are, null and empty ones too. A
-    column named ``passages`` is lost.
+    column named ``passages`` is lost. Where the benchmark takes several
+    passes, texts are cut after the last, since passages may overlap.
     """
     columns = [c for c in docs.columns if c != "passages"]
-    for n, passages in enumerate(passes(benchmark, item_col, item_text_col, window_words, pass_words)):
-        docs = stage(docs, "without-passages") if n else docs
-        cut = docs.withColumn("passages", _cutter(passages)(F.col(text_col).cast("binary"))).where("not passages.hit or passages.left is not null")
-        docs = cut.withColumn(text_col, F.when(F.col("passages.hit"), F.col("passages.left")).otherwise(F.col(text_col))).select(columns)
-    return docs
+    sets = passes(benchmark, item_col, item_text_col, window_words, pass_words)
+    first, second = next(sets), next(sets, None)
+    text = F.col(text_col).cast("binary")
+    if second is None:
+        cut = docs.withColumn("passages", _cutter(first)(text))
+    else:
+        found = stage(_with_findings(docs, chain([first, second], sets), text_col, "passages"), "findings")
+        cut = found.withColumn("passages", F.arrow_udf(_cut_found, "struct<hit:boolean,left:string>").asNondeterministic()(text, "passages.spans"))
+    cut = cut.where("not passages.hit or passages.left is not null")
+    return cut.withColumn(text_col, F.when(F.col("passages.hit"), F.col("passages.left")).otherwise(F.col(text_col))).select(columns)
