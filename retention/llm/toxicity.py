@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from retention.llm.words import BORDER, coded, portions, words_of
 
 #: Texts that the model is fitted on: confirmed toxic ones, and unlabelled ones.
-TOXIC_SAMPLE = 3_000
-UNLABELLED_SAMPLE = 8_000
+TOXIC_SAMPLE = 4_000
+UNLABELLED_SAMPLE = 12_000
 #: A word counts if so many texts of the sample hold it.
 LEAST_TEXTS = 15
 STEPS = 200
@@ -45,6 +45,10 @@ def _presence(texts: list[bytes], vocabulary: dict[bytes, int]) -> tuple[np.ndar
     return pairs // max(len(vocabulary), 1), pairs % max(len(vocabulary), 1)
 
 
+def _distinct_words(texts: pa.Array) -> pa.Array:
+    return pa.array([b" ".join(set(words_of(text.as_py()))) for text in texts], pa.binary())
+
+
 def fit(toxic: list[bytes], unlabelled: list[bytes], prior: float) -> ToxicityModel:
     """Minimise prior * R(toxic as 1) + max(0, R(unlabelled as 0) - prior * R(toxic as 0)) under logistic loss."""
     if not toxic or not unlabelled:
@@ -91,11 +95,11 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, id_col: str = "doc
     ]
     chosen = docs.sparkSession.createDataFrame([tuple(r) for part in ids for r in part.collect()], "chosen long, toxic boolean")
     texts = docs.select(F.col(id_col).alias("chosen"), F.col(text_col).cast("binary").alias("text")).where("text is not null")
-    rows = texts.join(F.broadcast(chosen), "chosen").select("toxic", "text").toLocalIterator()
+    rows = texts.join(F.broadcast(chosen), "chosen").select("toxic", F.arrow_udf(_distinct_words, "binary")("text")).toLocalIterator()
     toxic: list[bytes] = []
     unlabelled: list[bytes] = []
     for is_toxic, text in rows:
-        (toxic if is_toxic else unlabelled).append(b" ".join(set(words_of(bytes(text)))))
+        (toxic if is_toxic else unlabelled).append(bytes(text))
     return fit(toxic, unlabelled, min(max(prior, 0.001), 0.999))
 
 

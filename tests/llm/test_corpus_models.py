@@ -72,6 +72,15 @@ def test_toxic_texts_are_found_among_unlabelled_ones(spark):
     assert len(scores) == len(texts) + 3
 
 
+def test_toxicity_learns_from_whole_samples_of_distinct_words(spark, monkeypatch):
+    samples = []
+    monkeypatch.setattr(toxicity, "fit", lambda toxic, unlabelled, prior: samples.extend([toxic, unlabelled]))
+    docs = spark.range(13_000).select(F.col("id").alias("doc_id"), F.lit("Stone river stone").alias("text"))
+    toxicity.train(docs, docs.select("doc_id", (F.col("doc_id") < 5_000).cast("int").alias("toxic")), F.lit(True))
+    assert [len(texts) for texts in samples] == [4_000, 12_000]
+    assert {tuple(sorted(text.split())) for texts in samples for text in texts} == {(b"river", b"stone")}
+
+
 def test_toxicity_without_labels_rejects_nothing(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     model = toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int"), F.lit(True))
