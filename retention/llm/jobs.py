@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retention.llm import archives, decontaminate, embeddings, language, packing, personal_data, secrets, simhash, spans, token_files, toxicity
+from retention.llm import alignment, archives, decontaminate, embeddings, language, packing, personal_data, secrets, simhash, spans, token_files, toxicity, whitening
 
 SEQUENCE_TOKENS = 2048
 
@@ -104,3 +104,14 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every web page, with letter models learned from the documents."""
     languages, model = language.letter_model(table(spark, data_dir, "documents"))
     return language.identify_languages(table(spark, data_dir, "pages"), languages, model)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in every document."""
+    return alignment.align_tokens(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened components of every vector."""
+    found = whitening.whiten(table(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
