@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retention.llm import alignment, archives, decontaminate, embeddings, language, packing, personal_data, secrets, simhash, spans, token_files, toxicity, whitening
+from retention.llm import alignment, archives, decontaminate, embeddings, language, packing, personal_data, repeats, secrets, simhash, spans, token_files, toxicity, whitening
 
 SEQUENCE_TOKENS = 2048
 
@@ -106,6 +106,19 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_languages(table(spark, data_dir, "pages"), languages, model)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the passages that it repeats from earlier ones."""
+    found = repeats.find_repeats(table(spark, data_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        F.octet_length("utf8").cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2(repeats.without("utf8", "repeats"), 256).alias("kept_sha256"),
+    )
+
+
 def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers lie over each other in every document."""
     return alignment.align_tokens(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
