@@ -12,11 +12,14 @@ suffixes share ``length`` bytes, all but those of the first document are repeats
 
 Repeats within a portion of texts are settled before the exchange, so a passage
 that very many documents share is sent once per portion, not once per document.
+The suffixes take several times the texts' space, so they are sorted in parts, one
+after the other, and each part's files are freed before the next one starts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retention.llm.words import portions
+from retention.sources.scratch import shuffles_freed, stage
 
 GRAM = 12
 #: Sorted suffixes after which a task induces the others, at the next change of the gram.
@@ -35,7 +39,7 @@ _PLACE = np.dtype([("order", "<i8"), ("document", "<i8"), ("check", "<u4"), ("an
 
 
 def _anchors(text: np.ndarray, length: int) -> np.ndarray:
-    """Place of the anchor of each window of ``length`` bytes: the leftmost of its grams with the least hash."""
+    """Hash (upper half) and place (lower half) of the anchor of each window of ``length`` bytes: the leftmost of its grams with the least hash."""
     parts = text.astype(np.uint64)
     for bits in (8, 16, 32):
         parts = parts[: -(bits // 8)] | parts[bits // 8 :] << np.uint64(bits)
@@ -47,11 +51,11 @@ def _anchors(text: np.ndarray, length: int) -> np.ndarray:
     while 2 * wide <= width:
         least, wide = np.minimum(least[:-wide], least[wide:]), 2 * wide
     last = width - wide
-    return (np.minimum(least[: len(least) - last], least[last:]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return np.minimum(least[: len(least) - last], least[last:])
 
 
-def _suffixes(texts: list[bytes], order: np.ndarray, document: np.ndarray, check: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(anchored suffixes, which of them are settled) of some texts.
+def _suffixes(texts: list[bytes], order: np.ndarray, document: np.ndarray, check: np.ndarray, length: int, part: int = 0, parts: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(anchored suffixes, which of them are settled) of some texts, for one of ``parts`` shares of all grams.
 
     A suffix is a row of bytes: ``length`` from the anchor on, those before the
     anchor from the nearest to the farthest, and its place. Bytes that belong to
@@ -66,9 +70,11 @@ def _suffixes(texts: list[bytes], order: np.ndarray, document: np.ndarray, check
     anchors = _anchors(padded[reach:-length], length)
     counts = np.maximum(sizes - length + 1, 0)
     starts = np.arange(counts.sum()) + np.repeat(ends - sizes - np.cumsum(counts) + counts, counts)
-    at = anchors[starts]
+    at = (anchors[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.diff(at, prepend=-1))
     last = np.append(first[1:], len(at)) - 1
+    own = (anchors[starts[first]] >> np.uint64(32)) % np.uint64(parts) == part
+    first, last = first[own], last[own]
     anchor, farthest, nearest = at[first], at[first] - starts[first], at[first] - starts[last]
     text = np.searchsorted(ends, anchor, "right")
     place = np.zeros(len(anchor), _PLACE)
@@ -77,10 +83,10 @@ def _suffixes(texts: list[bytes], order: np.ndarray, document: np.ndarray, check
     around = np.lib.stride_tricks.sliding_window_view(padded, reach + length)
     rows = np.empty((len(anchor), reach + length), np.uint8)
     for k in range(0, len(anchor), _ROWS):
-        part = slice(k, k + _ROWS)
-        both = around[anchor[part]]
-        rows[part, :length] = both[:, reach:] * (np.arange(length) < length - nearest[part, None])
-        rows[part, length:] = both[:, reach - 1 :: -1] * (np.arange(reach) < farthest[part, None])
+        some = slice(k, k + _ROWS)
+        both = around[anchor[some]]
+        rows[some, :length] = both[:, reach:] * (np.arange(length) < length - nearest[some, None])
+        rows[some, length:] = both[:, reach - 1 :: -1] * (np.arange(reach) < farthest[some, None])
     settled = _copies(rows, place)
     yield np.concatenate([rows, place.view(np.uint8).reshape(len(place), -1)], 1), settled
 
@@ -195,7 +201,7 @@ def _own(id_col: str, text: Column) -> list[Column]:
     return [F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text)).alias("document"), F.crc32(text).alias("check")]
 
 
-def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
+def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50, parts: int = 3) -> DataFrame:
     """``docs`` with ``utf8`` (the text's bytes) and ``repeats``: the stretches, as byte offsets, to cut out.
 
     A byte belongs to a repeat if a string of ``length`` bytes (up to 200) covers
@@ -203,14 +209,15 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     document, and repeats within one document, or in documents with equal ids,
     don't count. Documents without an id come after all others and take nothing
     from each other. Null texts are empty. Ids must fit a long. Columns of the
-    same names as the new ones are replaced.
+    same names as the new ones are replaced. More ``parts`` need less disk at a time, and
+    another pass over the texts each.
     """
 
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def suffixes(batches: Iterator[pa.RecordBatch], part: int) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns, done = [batch[c].to_numpy(zero_copy_only=False) for c in ("order", "document", "check")], 0
             for texts in portions(batch["text"].to_pylist()):
-                for rows, settled in _suffixes(texts, *(c[done : done + len(texts)] for c in columns), length):
+                for rows, settled in _suffixes(texts, *(c[done : done + len(texts)] for c in columns), length, part, parts):
                     rows[settled, :8] = rows[settled, 8 - _PLACE.itemsize : 16 - _PLACE.itemsize]  # the document, which spreads them over all tasks
                     for k in range(0, len(rows), _ROWS):
                         data = pa.FixedSizeBinaryArray.from_buffers(pa.binary(rows.shape[1]), len(rows[k : k + _ROWS]), [None, pa.py_buffer(rows[k : k + _ROWS].tobytes())])
@@ -219,9 +226,15 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     keyed = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)).alias("order"), *_own(id_col, text), text.alias("text"))
-    sorted_suffixes = keyed.mapInArrow(suffixes, "suffix binary, settled boolean").repartition(F.substring("suffix", 1, GRAM)).sortWithinPartitions("suffix")
-    stretches = sorted_suffixes.mapInArrow(lambda batches: _stretches(batches, length), "document long, check long, start long, end long")
-    by_document = stretches.groupBy("document", "check").agg(F.collect_list(F.struct("start", "end")).alias("found"))
+
+    def stretches(part: int) -> DataFrame:
+        found = keyed.mapInArrow(lambda batches: suffixes(batches, part), "suffix binary, settled boolean")
+        in_order = found.repartition(F.substring("suffix", 1, GRAM)).sortWithinPartitions("suffix")
+        return stage(in_order.mapInArrow(lambda batches: _stretches(batches, length), "document long, check long, start long, end long"), "repeats")
+
+    with shuffles_freed(docs.sparkSession):
+        all_stretches = reduce(DataFrame.union, [stretches(part) for part in range(parts)])
+    by_document = all_stretches.groupBy("document", "check").agg(F.collect_list(F.struct("start", "end")).alias("found"))
     document, check = _own(id_col, text)
     joined = F.arrow_udf(_joined, "array<struct<start:long,end:long>>")
     rows = docs.select(F.struct(*(c for c in docs.columns if c not in ("utf8", "repeats"))).alias("row"), text.alias("utf8"), document, check)
