@@ -148,7 +148,7 @@ def parse_report(text: str) -> dict:
 def threshold_counts(
     df: DataFrame, group: list[str], thresholds: list[float], label: str = "label", score: str = "churn_probability"
 ) -> DataFrame:
-    """Confusion counts at each fixed threshold (predict 1 when score >= t), one scan of the data."""
+    """Confusion counts at each fixed threshold (predict 1 when score >= t), one scan of the data. A NaN score counts as none."""
     y, s = F.col(label), F.col(score)
     aggs = []
     for k, t in enumerate(thresholds):
@@ -159,7 +159,7 @@ def threshold_counts(
             F.count_if(~hit & (y == 0)).alias(f"tn_{k}"),
             F.count_if(~hit & (y == 1)).alias(f"fn_{k}"),
         ]
-    wide = df.where(y.isNotNull() & s.isNotNull()).groupBy(*group).agg(*aggs)
+    wide = df.where(y.isNotNull() & s.isNotNull() & ~F.isnan(s)).groupBy(*group).agg(*aggs)
     per_t = F.array(
         *[
             F.struct(
@@ -178,7 +178,7 @@ def threshold_counts(
 def score_cut_counts(
     df: DataFrame, group: list[str], label: str = "label", score: str = "churn_probability", bucket_bits: int = 20
 ) -> DataFrame:
-    """Confusion counts at every distinct score used as a threshold (predict 1 when score >= t).
+    """Confusion counts at every distinct score used as a threshold (predict 1 when score >= t). A NaN score counts as none.
 
     Scores are first counted per (group, score) with map-side combining. The
     running totals from the top score down are two-level, so no model's
@@ -188,7 +188,7 @@ def score_cut_counts(
     """
     y, s = F.col(label), F.col(score)
     per_score = (
-        df.where(y.isNotNull() & s.isNotNull())
+        df.where(y.isNotNull() & s.isNotNull() & ~F.isnan(s))
         .groupBy(*group, s.alias("threshold"))
         .agg(F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg"))
         .withColumn("bucket", F.floor(F.col("threshold") * F.lit(float(1 << bucket_bits))).cast("long"))

@@ -446,8 +446,32 @@ MODEL_TABLE_COLUMNS = [
 ]
 
 
+#: Numeric columns of an enriched panel that ``model_table_of_enriched`` needs besides ``plan_type``.
+ENRICHED_INPUTS = (
+    *("row_id", "customer_id", "transaction_amount", "days_since_last_txn", "customer_tenure_days"),
+    *("std_transaction_amount", "avg_transaction_amount", "cumulative_transaction_amount", "plan_switch_count"),
+    *("inactive_months", "rolling_avg_3m", "rolling_avg_6m", "is_plan_downgraded", "is_plan_upgraded"),
+    *("total_transactions_count", "premium_ratio", "standard_ratio", "basic_ratio", "churn"),
+)
+
+
 def model_table(features: DataFrame) -> DataFrame:
     """Key, the 13 model features and the label, one row per panel row."""
     return features.select(
         *[F.col(_ENRICHED_SOURCES.get(name, name)).cast(kind).alias(name) for name, kind in MODEL_TABLE_COLUMNS]
     )
+
+
+def model_table_of_enriched(enriched: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The model table from the columns of an enriched panel alone, by the same formulas as from the raw panel."""
+    tenure = F.col("customer_tenure_days").cast("double")
+    derived = enriched.withColumns(
+        {
+            "transaction_gap": safe_div("days_since_last_txn", "customer_tenure_days"),
+            "spending_variability": safe_div("std_transaction_amount", "avg_transaction_amount"),
+            "loyalty_score": safe_div(tenure * F.col("cumulative_transaction_amount"), F.col("plan_switch_count") + F.lit(1)),
+            "high_churn_risk": F.col("inactive_months") > F.lit(float(settings.risk_threshold)),
+            "transaction_trend_score": F.col("rolling_avg_3m") - F.col("rolling_avg_6m"),
+        }
+    )
+    return derived.select(*[F.col(name).cast(kind) for name, kind in MODEL_TABLE_COLUMNS])

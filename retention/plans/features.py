@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from retention.functions import date_lit
 from retention.operators import panel as P
 from retention.settings import DEFAULTS, Settings
-from retention.sources import storage
-from retention.sources.tables import read_panel
+from retention.sources import csv_io, storage, typed_csv
+from retention.sources.tables import MODEL_TABLE_SCHEMA, read_panel
 
 
 def _features(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -159,3 +159,22 @@ def last_rows(features: DataFrame) -> DataFrame:
     return features.where(F.col("seq") == F.col("n_rows"))
 
 
+def model_table_from_csv(spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The feature stage on its own: enriched-panel CSV files of unknown types -> model table, written as headed CSV.
+
+    Every column gets the narrowest type that all its values fit. Plans stay as
+    written, but for the usual placeholders, which are NULL. Columns without any
+    value are NULL. A needed column that is absent, or that holds other things than
+    numbers, stops the job by name.
+    """
+    text = typed_csv.read_text(spark, path)
+    needed = [*P.ENRICHED_INPUTS, "plan_type"]
+    if absent := [name for name in needed if name not in text.columns]:
+        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
+    types = typed_csv.column_types(text, needed)
+    if unfit := [name for name in P.ENRICHED_INPUTS if types[name] in ("date", "string")]:
+        raise ValueError(f"{path} holds other values than numbers in {', '.join(unfit)}")
+    table = P.model_table_of_enriched(typed_csv.typed(text, types, as_written=("plan_type",)), settings)
+    out = storage.table_location(spark, path, "model_table_csv")
+    csv_io.write_csv(table, out)
+    return csv_io.read_csv(spark, out, MODEL_TABLE_SCHEMA)

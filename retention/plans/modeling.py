@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from retention.functions import finite, is_nonfinite
 from retention.operators import evaluation as E
 from retention.operators import modeling as M
+from retention.operators import panel as P
 from retention.operators import preparation as PR
 from retention.plans import features as FE
+from retention.plans import quality
 from retention.settings import DEFAULTS, NUMERIC_FEATURES, Settings
 from retention.sources import storage
-from retention.sources.tables import read_requests
-
-
+from retention.sources.tables import read_panel, read_requests
 
 # Bumped whenever the saved model bundle changes shape, so older bundles are not reused.
 BUNDLE_VERSION = "2"
@@ -45,10 +45,14 @@ def split_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
 
 def _train(spark: SparkSession, data_dir: str, settings: Settings, split_key: str) -> str:
+    path = storage.new_version(_model_location(spark, data_dir), _model_key(spark, data_dir, settings, split_key))
+    return _train_on(spark, split_rows(spark, data_dir, settings, split_key), path, settings)
+
+
+def _train_on(spark: SparkSession, rows: DataFrame, path: str, settings: Settings) -> str:
+    """Fit the churn model on the training rows of ``rows`` and save it, with all that later jobs need, under ``path``."""
     from retention.operators import explain as X
 
-    path = storage.new_version(_model_location(spark, data_dir), _model_key(spark, data_dir, settings, split_key))
-    rows = split_rows(spark, data_dir, settings, split_key)
     model, stats = M.fit_pipeline(rows, M.boosted_trees(settings))
     model.save(f"{path}/pipeline")
     spark.createDataFrame(stats).write.mode("overwrite").parquet(f"{path}/statistics")
@@ -73,6 +77,22 @@ def trained_model_dir(spark: SparkSession, data_dir: str, settings: Settings = D
     return found or _train(spark, data_dir, settings, key_col)
 
 
+def model_in_service(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> str:
+    """Folder of the model that scoring jobs use: the one last put into service for this input, else the trained one."""
+    service = f"service-{_model_key(spark, data_dir, settings, settings.split_key)}"
+    return storage.current_version(spark, _model_location(spark, data_dir), service) or trained_model_dir(spark, data_dir, settings)
+
+
+def put_into_service(spark: SparkSession, data_dir: str, model_dir: str, settings: Settings = DEFAULTS) -> None:
+    """Switch scoring jobs to a saved model in one step; jobs that have loaded the old one finish with it."""
+    service = f"service-{_model_key(spark, data_dir, settings, settings.split_key)}"
+    storage.switch_to(spark, _model_location(spark, data_dir), service, model_dir)
+
+
+def load_model_in_service(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> PipelineModel:
+    return PipelineModel.load(f"{model_in_service(spark, data_dir, settings)}/pipeline")
+
+
 def load_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> PipelineModel:
     return PipelineModel.load(f"{trained_model_dir(spark, data_dir, settings)}/pipeline")
 
@@ -149,7 +169,7 @@ def one_hot_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     ).fit(table)
     k = len(indexer.labels)
     code = F.col("plan_index").cast("int")
-    onehot = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.when(code == i, 1).otherwise(0))
+    onehot = F.array(*[F.when(code == i, 1).otherwise(0) for i in range(k)]) if k else F.array().cast("array<int>")
     return indexer.transform(table).select("row_id", "plan_type", onehot.alias("plan_onehot"))
 
 
@@ -232,8 +252,8 @@ def score_requests_frame(model: PipelineModel, requests: DataFrame) -> DataFrame
 
 
 def score_new_records(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Score unseen feature records with the saved model; label each Churn or No Churn."""
-    model = load_model(spark, data_dir, settings)
+    """Score unseen feature records with the model in service; label each Churn or No Churn."""
+    model = load_model_in_service(spark, data_dir, settings)
     out = _scored_requests(model, read_requests(spark, data_dir))
     return storage.write_table(out, storage.table_location(spark, data_dir, "scored_requests"))
 
@@ -255,17 +275,48 @@ def model_save_load_roundtrip(spark: SparkSession, data_dir: str, settings: Sett
 
 def score_current_customers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Churn probability of every customer's latest model-table row; written as a table."""
-    from retention.operators import panel as P
-    from retention.sources.tables import read_panel
-
     features = P.panel_features(read_panel(spark, data_dir), settings)
     latest = P.model_table(FE.last_rows(features))
-    scored = M.score(load_model(spark, data_dir, settings), latest).select(
+    scored = M.score(load_model_in_service(spark, data_dir, settings), latest).select(
         "customer_id", "row_id", "churn_probability", "prediction"
     )
     return storage.write_table(scored, storage.table_location(spark, data_dir, "customer_scores"))
 
 
+# ---------------------------------------------------------------- retraining
+
+
+def serve_better_model(
+    spark: SparkSession, data_dir: str, current: str, retrained: str, rows: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Judge two saved models on the labelled test rows of ``rows`` and put the retrained one into service if its MCC is higher.
+
+    Each model prepares the rows with its own plan codes, fill values and scaling.
+    """
+    folders = {"current": current, "retrained": retrained}
+    found = {name: _test_quality(PipelineModel.load(f"{folder}/pipeline"), rows).first() for name, folder in folders.items()}
+    best = "retrained" if found["retrained"]["mcc"] > found["current"]["mcc"] else "current"
+    put_into_service(spark, data_dir, folders[best], settings)
+    return spark.createDataFrame(
+        [(name, int(q["n"]), float(q["accuracy"]), float(q["mcc"]), int(name == best)) for name, q in found.items()],
+        "model string, n bigint, accuracy double, mcc double, in_service int",
+    )
+
+
+def retrain_after_delivery(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Retrain the churn model on the panel with all deliveries applied; it serves from now on only if it beats the current one.
+
+    The current model serves until the switch. Both are judged on the same test
+    customers, of which neither has seen a row in training.
+    """
+    current = trained_model_dir(spark, data_dir, settings)
+    path = storage.new_version(_model_location(spark, data_dir), "retrained")
+    table = P.model_table(P.panel_features(quality.upsert_panel_delivery(spark, data_dir, settings), settings))
+    rows = PR.with_split(storage.write_table(table, f"{path}/rows"), settings)
+    retrained = _train_on(spark, rows, path, settings)
+    return serve_better_model(spark, data_dir, current, retrained, rows, settings)
+
+
 # ---------------------------------------------------------------- comparisons
 
 

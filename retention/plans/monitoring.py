@@ -45,7 +45,8 @@ def metrics_report_json(spark: SparkSession, data_dir: str, settings: Settings =
     reports = E.report_json(counts, MODEL)
     path = storage.table_location(spark, data_dir, "metrics_reports")
     reports.write.mode("overwrite").partitionBy("model_name").text(path)
-    return spark.read.text(path).select("model_name", F.col("value").alias("report"))
+    stored = spark.read.schema("value string, model_name string").text(path)  # names such as 007 stay text
+    return stored.select("model_name", F.col("value").alias("report"))
 
 
 SWEEP = [k / 20 for k in range(1, 20)]

@@ -86,6 +86,25 @@ def finished_version(spark: SparkSession, location: str, key: str) -> str | None
     return max(((f.getModificationTime(), f.getPath().getParent().toString()) for f in found), default=(0, None))[1]
 
 
+def switch_to(spark: SparkSession, location: str, name: str, version: str) -> None:
+    """Make ``version``, a folder under ``location``, the one that readers of ``name`` use from now on.
+
+    The switch is the creation of one empty file whose name says all, so readers
+    see either the old version or the new one, and never neither.
+    """
+    fs, place = _file_system(spark, f"{location}/{name}")
+    made = [int(f.getPath().getName().partition("-")[0]) for f in (fs.listStatus(place) if fs.exists(place) else [])]
+    _, mark = _file_system(spark, f"{location}/{name}/{max(made, default=0) + 1:010d}-{version.rstrip('/').rsplit('/', 1)[-1]}")
+    fs.create(mark, False).close()
+
+
+def current_version(spark: SparkSession, location: str, name: str) -> str | None:
+    """The version under ``location`` that ``name`` was last switched to."""
+    fs, place = _file_system(spark, f"{location}/{name}")
+    marks = [f.getPath().getName() for f in (fs.listStatus(place) if fs.exists(place) else [])]
+    return f"{location}/{max(marks).partition('-')[2]}" if marks else None
+
+
 def staging_location(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{staging_root(spark)}/{_ROOT}/{input_tag(data_dir)}/{name}"
 
