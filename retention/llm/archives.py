@@ -25,6 +25,10 @@ from retention.sources.scratch import scratch_path, stage
 
 #: Records in one archive file at most.
 FILE_RECORDS = 5_000
+#: Stands for a missing page id in record names.
+NO_ID = "unknown"
+#: Stands for a missing capture time.
+NO_TIME = "1970-01-01T00:00:00Z"
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE = re.compile(r"[\x00-\x20\x7f]+")
@@ -35,13 +39,13 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int, url: str | None, captured: str, payload: bytes, refers_to: int | None) -> bytes:
+def record(page_id: int | None, url: str | None, captured: str, payload: bytes, refers_to: int | None) -> bytes:
     """One WARC record without the last line end; a revisit leaves the payload out."""
     http = _HTTP.format(len(payload)).encode()
     block = http if refers_to is not None else http + payload
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<urn:page:{NO_ID if page_id is None else page_id}>",
         "WARC-Date": captured,
         "WARC-Target-URI": _UNSAFE.sub("", url or "") or "urn:none",
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
@@ -84,14 +88,15 @@ def write_archives(pages: DataFrame, path: str, captured: Column, id_col: str =
     ``captured`` is the capture time as text. Of equal payloads of at least
     ``least_shared_bytes`` the row with the largest id is the response and the
     others revisit it; repeats of that very row are responses too. Null
-    payloads are empty. Rows without an id are left out.
+    payloads are empty. Rows without an id revisit too, and are responses only if
+    all rows with their payload lack one.
     """
-    rows = pages.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), captured.alias("captured"), F.coalesce(F.col(payload_col).cast("binary"), F.lit(b"")).alias("payload")
+    rows = pages.select(
+        F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.coalesce(captured, F.lit(NO_TIME)).alias("captured"), F.coalesce(F.col(payload_col).cast("binary"), F.lit(b"")).alias("payload")
     )
     digests = rows.withColumn("digest", F.sha1("payload"))
-    shared = digests.where(F.octet_length("payload") >= least_shared_bytes).groupBy("digest").agg(F.max("id").alias("last"), F.min("id").alias("first")).where("first < last")
-    firsts = digests.join(shared, "digest", "left").withColumn("refers_to", F.when(F.col("id") < F.col("last"), F.col("last")))
+    shared = digests.where(F.octet_length("payload") >= least_shared_bytes).groupBy("digest").agg(F.max("id").alias("last"), F.count("*").alias("captures")).where("captures > 1")
+    firsts = digests.join(shared, "digest", "left").withColumn("refers_to", F.when(F.coalesce(F.col("id") < F.col("last"), F.lit(True)), F.col("last")))
 
     @F.arrow_udf("binary")
     def records(ids: pa.Array, urls: pa.Array, times: pa.Array, payloads: pa.Array, refers: pa.Array) -> pa.Array:
@@ -107,15 +112,16 @@ def _index_run(file: str, content: bytes) -> pd.DataFrame:
         http = block[: block.index(b"\r\n\r\n")].decode()
         refers = fields.get("WARC-Refers-To")
         url = fields["WARC-Target-URI"]
-        page = int(fields["WARC-Record-ID"][10:-1])
+        name = fields["WARC-Record-ID"][10:-1]
+        page = None if name == NO_ID else int(name)
         size = int(http.rsplit("Content-Length: ", 1)[1])
         digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
         if refers is None and payload_digest(block[len(http) + 4 :]) != digest:
             raise ValueError(f"damaged payload of page {page} in {file}")
         rows.append((url_key(url), fields["WARC-Date"], url, page, size, digest, fields["WARC-Type"], int(refers[10:-1]) if refers else None, file))
-    rows.sort(key=lambda r: (r[0], r[1], r[3]))
+    rows.sort(key=lambda r: (r[0], r[1], r[3] is not None, r[3]))
     run = pd.DataFrame([(*r, k) for k, r in enumerate(rows)], columns=[c.split()[0] for c in INDEX.split(", ")])
-    return run.astype({"refers_to": "Int64"})
+    return run.astype({"page_id": "Int64", "refers_to": "Int64"})
 
 
 def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
@@ -150,9 +156,9 @@ def _merged(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     if not held:
         return
     rows = pd.concat(held, ignore_index=True).sort_values(["file", "position"], ignore_index=True)
-    keys = list(zip(rows["url_key"], rows["captured"], rows["page_id"], rows.index, strict=True))
+    keys = list(zip(rows["url_key"], rows["captured"], rows["page_id"].notna(), rows["page_id"].fillna(0), rows.index, strict=True))
     runs = [[keys[k] for k in places] for places in rows.groupby("file", sort=False).indices.values()]
-    yield rows.iloc[[key[3] for key in merge_runs(runs)]]
+    yield rows.iloc[[key[4] for key in merge_runs(runs)]]
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -42,14 +42,14 @@ class Passages:
 
     @staticmethod
     def _table(length: int, windows: dict[tuple[int, ...], set[int]]) -> tuple:
-        codes = np.array(list(windows), np.int64)
+        codes, items = np.array(list(windows), np.int64), [sorted(found) for found in windows.values()]
         random = np.random.default_rng(length)
         while True:
             factors = random.integers(1, 2**62, length).astype(np.uint64) | np.uint64(1)
             keys = (codes.astype(np.uint64) * factors).sum(1)
             order = np.argsort(keys)
             if len(np.unique(keys)) == len(keys):
-                return length, factors, keys[order], codes[order], [sorted(list(windows.values())[k]) for k in order]
+                return length, factors, keys[order], codes[order], [items[k] for k in order]
 
     def scan(self, texts: list[bytes]) -> list[tuple[int, list[tuple[int, int]], set[int]]]:
         """For each text: number of words, word spans [first, last) inside windows, items found."""

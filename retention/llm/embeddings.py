@@ -135,11 +135,12 @@ def near_vectors(
     for (vector,) in distinct.orderBy(F.xxhash64("first_id"), "first_id").limit(wanted).select("vector").collect():
         by_size.setdefault(len(vector), []).append(vector)
     pivots = {size: spread_pivots(np.array(own, np.float64)) for size, own in by_size.items()}
-    listed = distinct.withColumn("nearest", _nearest(pivots)("vector")).withColumn("pivot", F.explode("nearest"))
+    listed = distinct.withColumn("nearest", _nearest(pivots)("vector")).withColumn("pivot", F.explode("nearest")).withColumn("size", F.size("vector"))
     average = max(64, count * NEAREST // wanted)
     found = stage(
-        in_blocks(listed, ["pivot"], "first_id", average)
-        .groupBy("pivot", "low", "high")
+        in_blocks(listed, ["size", "pivot"], "first_id", average)
+        .repartition("size", "pivot", "low", "high")  # else all blocks of a pivot would stay in the task of their join
+        .groupBy("size", "pivot", "low", "high")
         .applyInPandas(lambda frame: list_links(frame, least_cosine), "a long, b long, links long"),
         "vector-links",
     )

@@ -52,7 +52,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     docs = table(spark, data_dir, "documents")
-    pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, capacity=SEQUENCE_TOKENS)
+    pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, capacity=SEQUENCE_TOKENS, markers_as_text=False)
     stored = packing.stage(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
     packed = packing.pack(stored, ["row", "piece"], SEQUENCE_TOKENS)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
@@ -71,12 +71,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, length and checksum of every document in the token files written from the corpus."""
-    return token_files.token_positions(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return token_files.token_positions(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1, markers_as_text=False)
 
 
 def archive_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages and return the capture histories read back; page numbers stand in for capture times."""
-    captured = F.date_format(F.timestamp_seconds("page_id"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    """Archive all pages and return the capture histories read back; page numbers, within 8,000 years, stand in for capture times."""
+    seconds = F.pmod(F.coalesce("page_id", F.lit(0)), F.lit(250_000_000_000))
+    captured = F.date_format(F.timestamp_seconds(seconds), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     index = archives.archive_pages(table(spark, data_dir, "pages"), captured)
     return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured")
 

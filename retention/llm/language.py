@@ -25,12 +25,26 @@ TRIPLES = 1 << 16
 EVIDENCE = 60.0
 #: Pages whose weight the prior of a host and a suffix has.
 PRIOR_PAGES = 5.0
-_SILENT = re.compile(r"<!--.*?-->|<(script|style|nav|template)\b.*?</\1\s*>", re.S | re.I)
+_SILENT = re.compile(r"<(!--|(?:script|style|nav|template)\b)", re.I)
+_CLOSING = {"!--": re.compile("-->")} | {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "nav", "template")}
 _TAG = re.compile(r"<[^>]*>")
 
 
 def page_text(markup: str | None) -> str:
-    return html.unescape(_TAG.sub(" ", _SILENT.sub(" ", markup or "")))
+    """What a page shows: its markup without tags, comments and silent elements; marks that never close are text."""
+    markup = markup or ""
+    parts, done, at, unclosed = [], 0, 0, set()
+    while mark := _SILENT.search(markup, at):
+        name, at = mark[1].lower(), mark.end()
+        end = None if name in unclosed else _CLOSING[name].search(markup, at)
+        if end is None:
+            unclosed.add(name)
+            continue
+        parts.append(markup[done : mark.start()])
+        done = at = end.end()
+    shown = " ".join([*parts, markup[done:]])
+    tags = shown.rfind(">") + 1
+    return html.unescape(_TAG.sub(" ", shown[:tags]) + shown[tags:])
 
 
 def _triples(text: str) -> np.ndarray:
@@ -79,11 +93,16 @@ def identify_languages(pages: DataFrame, languages: list[str], model: np.ndarray
 
     Pages without text, address or declaration are judged by what is left, at
     the least by how common each language is. Ties go to the language first in
-    ``languages``. All rows stay, repeated ones too.
+    ``languages``. All rows stay, repeated ones too. Without any language, as
+    when no labelled text is known, language and probability are null.
     """
     size = len(languages)
     host = F.lower(F.coalesce(F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
-    declared = F.lower(F.regexp_extract(F.coalesce(markup_col, F.lit("")), r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)", 1))
+    markup = F.coalesce(markup_col, F.lit(""))
+    first_tag = F.substring_index(F.substring(markup, F.nullif(F.instr(F.lower(markup), F.lit("<html")), F.lit(0)), F.length(markup)), ">", 1)
+    declared = F.lower(F.regexp_extract(F.coalesce(first_tag, F.lit("")), r"(?i)\blang\s*=\s*[\"']?([a-z]+)", 1))
+    if not languages:
+        return pages.select(id_col, F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability"), F.nullif(declared, F.lit("")).alias("declared"))
     read = stage(
         pages.select(F.col(id_col).alias("id"), host.alias("host"), declared.alias("declared"), _likelihoods(model)(markup_col).alias("text"))
         .withColumn("suffix", F.substring_index("host", ".", -1))

@@ -178,11 +178,11 @@ def pack(pieces: DataFrame, keys: list[str], capacity: int) -> DataFrame:
     return numbered.withColumn("place", place).select(*pieces.columns, "place.sequence_id", "place.offset")
 
 
-def _cut(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int, capacity: int, markers_as_text: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         documents, rows, done = batch["id"], batch["row"], 0
         for texts in portions(batch["text"].to_pylist()):
-            ids, lengths = chunk_encoder(tokenizer_file).encode(texts)
+            ids, lengths = chunk_encoder(tokenizer_file, markers_as_text).encode(texts)
             ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
             pieces = -(-lengths // capacity)
             doc = np.repeat(np.arange(len(texts)), pieces)
@@ -198,7 +198,9 @@ def _cut(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int, ca
             done += len(texts)
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capacity: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str, end_id: int = 0, capacity: int = 2048, id_col: str = "doc_id", text_col: str = "text", markers_as_text: bool = True
+) -> DataFrame:
     """Token ids of every whole text and ``end_id``, in pieces of at most ``capacity``.
 
     Only longer documents are cut; their first piece is the shorter one. Null
@@ -208,7 +210,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capacity
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).cast("binary").alias("text"))
     return rows.mapInArrow(
-        lambda batches: _cut(batches, tokenizer_file, end_id, capacity), "doc_id long, row long, piece int, start long, length long, ids binary"
+        lambda batches: _cut(batches, tokenizer_file, end_id, capacity, markers_as_text), "doc_id long, row long, piece int, start long, length long, ids binary"
     )
 
 

@@ -91,7 +91,7 @@ def _accounts(text: str) -> Iterator[tuple[int, int]]:
 def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
     yield from (("email", a, b) for a, b in _emails(text))
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split(".")):
             yield "ip", *m.span()
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")

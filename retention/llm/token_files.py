@@ -32,6 +32,10 @@ BLOCK = 4096
 PACKED_SHARE = 0.9
 #: Ids after which a task closes a shard.
 SHARD_IDS = 2_000_000
+#: Shards in one file at most, which keeps files far below the 2 GB that Spark can read at once.
+FILE_SHARDS = 100
+#: Stands for a missing document id in the files.
+NO_ID = 2**63 - 1
 _HEAD = struct.Struct("<4sIIIQ")
 _DOC = np.dtype([("id", "<i8"), ("ids", "<u4")])
 _INDEX = np.dtype([("least", "<u4"), ("width", "u1"), ("exceptions", "<u2"), ("start", "<u4")])
@@ -97,7 +101,7 @@ def read_shards(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
         at += size + 1
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int) -> Iterator[pa.RecordBatch]:
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int, markers_as_text: bool) -> Iterator[pa.RecordBatch]:
     held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
     def shard() -> pa.RecordBatch:
@@ -108,7 +112,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int
     for batch in batches:
         documents, done = batch["id"].to_numpy(zero_copy_only=False), 0
         for texts in portions(batch["text"].to_pylist()):
-            ids, lengths = chunk_encoder(tokenizer_file).encode(texts)
+            ids, lengths = chunk_encoder(tokenizer_file, markers_as_text).encode(texts)
             ends = np.cumsum(lengths)
             held.append((documents[done : done + len(texts)], lengths + 1, np.insert(ids, ends, end_id)))
             done += len(texts)
@@ -118,19 +122,23 @@ def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int
         yield shard()
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
+def write_token_files(
+    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", markers_as_text: bool = True
+) -> None:
     """Write the ids of every whole text, then ``end_id``, in ascending id order to files under ``path``.
 
-    Null texts are empty. Rows without an id are left out, since nothing could
-    find them again; rows with equal ids stand in the order of their texts.
+    Null texts are empty. Rows without an id come last, under the id NO_ID; rows
+    with equal ids stand in the order of their texts. The strings of special tokens
+    in texts are ordinary text, or get their ids if not ``markers_as_text``.
     """
-    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_col).cast("binary").alias("text"))
     (
         rows.repartitionByRange("id")
         .sortWithinPartitions("id", "text")
-        .mapInArrow(lambda batches: _encoded(batches, tokenizer_file, end_id), "value binary")
+        .mapInArrow(lambda batches: _encoded(batches, tokenizer_file, end_id, markers_as_text), "value binary")
         .select(F.col("value").cast("string"))
-        .write.text(path)
+        .write.option("maxRecordsPerFile", FILE_SHARDS)
+        .text(path)
     )
 
 
@@ -146,7 +154,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     values = pa.LargeBinaryArray.from_buffers(
                         pa.large_binary(), len(ends), [None, pa.py_buffer(np.concatenate([[0], 4 * ends]).astype(np.int64)), pa.py_buffer(ids.astype("<u4"))]
                     )
-                    columns = [pa.array(documents), pa.array([file] * len(ends)), pa.array(np.arange(place, place + len(ends))), pa.array(lengths), values.cast(pa.binary())]
+                    columns = [pa.array(documents, mask=documents == NO_ID), pa.array([file] * len(ends)), pa.array(np.arange(place, place + len(ends))), pa.array(lengths), values.cast(pa.binary())]
                     place += len(ends)
                     yield pa.RecordBatch.from_arrays(columns, ["doc_id", "file", "place", "n_tokens", "ids"])
 
@@ -154,7 +162,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(decoded, "doc_id long, file string, place long, n_tokens long, ids binary")
 
 
-def token_positions(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def token_positions(
+    docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", markers_as_text: bool = True
+) -> DataFrame:
     """Write ``docs`` to token files and read back where each document lies.
 
     Returns per document ``doc_id``, ``start`` (ids of all documents before it),
@@ -162,10 +172,11 @@ def token_positions(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: s
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "token-files")
-    write_token_files(docs, path, tokenizer_file, end_id, id_col, text_col)
+    write_token_files(docs, path, tokenizer_file, end_id, id_col, text_col, markers_as_text)
     found = stage(read_token_files(spark, path).select("doc_id", "file", "place", "n_tokens", F.crc32("ids").alias("ids_crc32")), "token-index")
     files = found.groupBy("file").agg(F.sum("n_tokens").alias("total"), F.min("doc_id").alias("first_id"))
-    before = files.select("file", (F.sum("total").over(Window.orderBy("first_id")) - F.col("total")).alias("before"))
+    in_order = Window.orderBy(F.col("first_id").asc_nulls_last(), F.length("file"), "file")  # files of one range may start with the same id
+    before = files.select("file", (F.sum("total").over(in_order) - F.col("total")).alias("before"))
     within = Window.partitionBy("file").orderBy("place")
     return found.join(before, "file").select(
         F.col("doc_id").alias(id_col), (F.col("before") + F.sum("n_tokens").over(within) - F.col("n_tokens")).alias("start"), "n_tokens", "ids_crc32"

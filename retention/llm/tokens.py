@@ -3,8 +3,9 @@
 BPE merges never reach across the gap between a word and the space after it,
 so a text's ids are those of its space-separated chunks put together. Each
 chunk is encoded once per Python worker and then looked up, which is several
-times faster than encoding running text and gives the same ids. Texts in which
-spaces touch other white space are encoded whole.
+times faster than encoding running text and gives the same ids. New chunks are
+encoded many at a time as one text, whose offsets tell their ids apart. Texts in
+which spaces touch other white space are encoded whole.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import ctypes
 import gc
 import os
-from itertools import chain, islice
+from itertools import islice
 from threading import Timer
 
 import numpy as np
@@ -21,21 +22,27 @@ import pyarrow.compute as pc
 
 #: Chunks remembered by one Python worker before it starts afresh; bounds its memory.
 REMEMBERED_CHUNKS = 800_000
-#: Chunks whose full encodings, of which only the ids stay, are held at a time.
-ENCODED_TOGETHER = 5_000
+#: New chunks that are encoded as one text.
+JOINED_CHUNKS = 200
+#: Such texts whose full encodings, of which only the ids stay, are held at a time.
+ENCODED_TOGETHER = 25
 #: An idle worker then gives the memory back to other jobs.
 IDLE_SECONDS = 8
 
 
 class ChunkEncoder:
-    """Token ids of UTF-8 texts under one tokenizer file; strings of special tokens are ordinary text."""
+    """Token ids of UTF-8 texts under one tokenizer file.
 
-    def __init__(self, tokenizer_file: str):
+    The strings of special tokens in texts are ordinary text if ``markers_as_text``, else they get their ids.
+    """
+
+    def __init__(self, tokenizer_file: str, markers_as_text: bool = True):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = markers_as_text
+        self._markers = [] if markers_as_text else [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._lowers = '"Lowercase"' in self.tokenizer.to_str()
         self._forget()
 
@@ -52,16 +59,34 @@ class ChunkEncoder:
         if len(codes) > known:
             latest = list(islice(reversed(codes), len(codes) - known))[::-1]
             new = [(c[0] if isinstance(c, tuple) else b" " + c).decode(errors="replace") for c in latest]
-            encoded = []
-            for k in range(0, len(new), ENCODED_TOGETHER):
-                encoded += [e.ids for e in self.tokenizer.encode_batch_fast(new[k : k + ENCODED_TOGETHER], add_special_tokens=False)]
-            lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+            ids, lengths = self._encode_chunks(new, [isinstance(c, tuple) or n[1:] != n.strip() for c, n in zip(latest, new, strict=True)])
             self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
             self._lengths = np.concatenate([self._lengths, lengths])
-            self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths.sum()))])
+            self._ids = np.concatenate([self._ids, ids])
             self._open = np.concatenate([self._open, [not c or c[-1].isspace() for c in new]])
         return places
 
+    def _encode_chunks(self, chunks: list[str], alone: list[bool]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all chunks in a row, number of ids of each); those that are not ``alone`` may be joined to one text."""
+        joined: list[list[int]] = []
+        for k, single in enumerate(alone):
+            if single or not joined or alone[k - 1] or len(joined[-1]) == JOINED_CHUNKS:
+                joined.append([])
+            joined[-1].append(k)
+        ids, lengths = [], np.zeros(len(chunks), np.int64)
+        for first in range(0, len(joined), ENCODED_TOGETHER):
+            some = joined[first : first + ENCODED_TOGETHER]
+            texts = ["".join(chunks[members[0] : members[-1] + 1]) for members in some]
+            for members, encoding in zip(some, self.tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
+                ids.append(np.array(encoding.ids, np.uint32))
+                if len(members) == 1:
+                    lengths[members[0]] = len(ids[-1])
+                elif len(ids[-1]):
+                    ends = np.cumsum([len(chunks[k]) for k in members])
+                    own = np.searchsorted(ends, np.array(encoding.offsets)[:, 1])
+                    lengths[members[0] : members[-1] + 1] = np.bincount(own, minlength=len(members))
+        return np.concatenate(ids), lengths
+
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row as uint32, number of ids of each text)."""
         if not texts:
@@ -69,7 +94,8 @@ class ChunkEncoder:
         if len(self._codes) > REMEMBERED_CHUNKS:
             self._forget()
         if self._lowers:  # capitals then share the small letters' entries, but must first join accents that follow them
-            texts = [text if b"\xcc" in text or b"\xcd" in text else text.lower() for text in texts]
+            lowered = [text.lower() for text in texts]
+            texts = [text if any(mark in low for mark in (b"\xcc", b"\xcd", *self._markers)) else low for text, low in zip(texts, lowered, strict=True)]
         split = pc.split_pattern(pa.array(texts, pa.binary()), b" ")
         edges = split.offsets.to_numpy().astype(np.int64)
         words = pc.dictionary_encode(split.flatten())
@@ -90,7 +116,7 @@ class ChunkEncoder:
         return ids, np.diff(ends[lasts], prepend=0)
 
 
-_encoders: dict[str, ChunkEncoder] = {}
+_encoders: dict[tuple[str, bool], ChunkEncoder] = {}
 _idle: list[Timer] = []
 _C = ctypes.CDLL(None)
 
@@ -103,14 +129,15 @@ def _let_go() -> None:
         _C.malloc_trim(0)
 
 
-def chunk_encoder(tokenizer_file: str) -> ChunkEncoder:
+def chunk_encoder(tokenizer_file: str, markers_as_text: bool = True) -> ChunkEncoder:
     """The worker's encoder of a tokenizer file, kept from task to task and let go after IDLE_SECONDS without a call."""
     while _idle:
         _idle.pop().cancel()
-    if tokenizer_file not in _encoders:
+    key = (tokenizer_file, markers_as_text)
+    if key not in _encoders:
         _encoders.clear()
-        _encoders[tokenizer_file] = ChunkEncoder(tokenizer_file)
-    encoder = _encoders[tokenizer_file]
+        _encoders[key] = ChunkEncoder(*key)
+    encoder = _encoders[key]
     timer = Timer(IDLE_SECONDS, _let_go)
     timer.daemon = True
     timer.start()

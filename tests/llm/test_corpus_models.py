@@ -18,18 +18,18 @@ def test_archives_give_back_every_page_in_order(spark):
     rows += [(400, None, None), (401, "not a url\n", ""), (402, "http://[broken", None), (403, "http://a.example", "only once"), (403, "http://a.example", "only once"), (None, "x", "y")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("digest", F.lit("clash")).repartition(5)
     got = archives.archive_pages(pages, F.date_format(F.timestamp_seconds("page_id"), "yyyy-MM-dd'T'HH:mm:ss'Z'")).collect()
-    payload = {i: (h or "").encode() for i, _, h in rows if i is not None}
+    payload = {i: (h or "").encode() for i, _, h in rows}
     last = {}
     for i, p in payload.items():
-        last[p] = max(i, last.get(p, i))
-    assert sorted(r["page_id"] for r in got) == sorted(i for i, _, _ in rows if i is not None)
+        last[p] = max(i, last.get(p, i)) if i is not None else last.get(p)
+    assert sorted(str(r["page_id"]) for r in got) == sorted(str(i) for i, _, _ in rows)
     for r in got:
         own = payload[r["page_id"]]
         first = last[own] == r["page_id"]
         digest = base64.b32encode(hashlib.sha1(own).digest()).decode()
         assert (r["payload_bytes"], r["payload_digest"]) == (len(own), digest)
         assert (r["record_type"], r["refers_to"]) == (("response", None) if first else ("revisit", last[own]))
-    order = [(r["url_key"], r["captured"], r["page_id"]) for r in got]
+    order = [(r["url_key"], r["captured"], r["page_id"] or 0) for r in got]
     assert order == sorted(order)
 
 
