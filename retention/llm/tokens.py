@@ -14,6 +14,7 @@ import ctypes
 import gc
 import os
 from itertools import islice
+from operator import itemgetter
 from threading import Timer
 
 import numpy as np
@@ -28,6 +29,7 @@ JOINED_CHUNKS = 200
 ENCODED_TOGETHER = 25
 #: An idle worker then gives the memory back to other jobs.
 IDLE_SECONDS = 8
+_END = itemgetter(1)
 
 
 class ChunkEncoder:
@@ -43,7 +45,9 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = markers_as_text
         self._markers = [] if markers_as_text else [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self._lowers = '"Lowercase"' in self.tokenizer.to_str()
+        same = lambda one, other: self.tokenizer.encode(one).ids == self.tokenizer.encode(other).ids
+        self._lowers, self._drops_space = same("A", "a"), same("a b", "a \n\t b ")
+        self._normal = bytes(b + 32 if self._lowers and 65 <= b <= 90 else 32 if self._drops_space and 9 <= b <= 13 else b for b in range(256))
         self._forget()
 
     def _forget(self) -> None:
@@ -58,34 +62,44 @@ class ChunkEncoder:
         places = np.fromiter([codes.setdefault(chunk, len(codes)) for chunk in chunks], np.int64, len(chunks))
         if len(codes) > known:
             latest = list(islice(reversed(codes), len(codes) - known))[::-1]
-            new = [(c[0] if isinstance(c, tuple) else b" " + c).decode(errors="replace") for c in latest]
-            ids, lengths = self._encode_chunks(new, [isinstance(c, tuple) or n[1:] != n.strip() for c, n in zip(latest, new, strict=True)])
-            self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
+            ids, starts, lengths, runs_on = self._encode_chunks(latest)
+            self._starts = np.concatenate([self._starts, len(self._ids) + starts])
             self._lengths = np.concatenate([self._lengths, lengths])
             self._ids = np.concatenate([self._ids, ids])
-            self._open = np.concatenate([self._open, [not c or c[-1].isspace() for c in new]])
+            self._open = np.concatenate([self._open, runs_on])
         return places
 
-    def _encode_chunks(self, chunks: list[str], alone: list[bool]) -> tuple[np.ndarray, np.ndarray]:
-        """(ids of all chunks in a row, number of ids of each); those that are not ``alone`` may be joined to one text."""
-        joined: list[list[int]] = []
-        for k, single in enumerate(alone):
-            if single or not joined or alone[k - 1] or len(joined[-1]) == JOINED_CHUNKS:
-                joined.append([])
-            joined[-1].append(k)
-        ids, lengths = [], np.zeros(len(chunks), np.int64)
-        for first in range(0, len(joined), ENCODED_TOGETHER):
-            some = joined[first : first + ENCODED_TOGETHER]
-            texts = ["".join(chunks[members[0] : members[-1] + 1]) for members in some]
-            for members, encoding in zip(some, self.tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
+    def _encode_chunks(self, chunks: list) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(ids, where each chunk's ids start, how many they are, whether the next chunk may change them)."""
+        starts, lengths, runs_on = np.zeros(len(chunks), np.int64), np.zeros(len(chunks), np.int64), np.zeros(len(chunks), bool)
+        ids: list[np.ndarray] = []
+        alone, joinable, done = [], [], 0
+        for k, chunk in enumerate(chunks):
+            if isinstance(chunk, tuple) or not chunk or not (33 <= chunk[0] < 127 and 33 <= chunk[-1] < 127):
+                text = chunk[0].decode(errors="replace") if isinstance(chunk, tuple) else " " + chunk.decode(errors="replace")
+                runs_on[k] = not self._drops_space and (not text or text[-1].isspace())
+                if isinstance(chunk, tuple) or text[1:] != text.strip():
+                    alone.append((k, text))
+                    continue
+            joinable.append(k)
+        for first in range(0, len(joinable), JOINED_CHUNKS * ENCODED_TOGETHER):
+            some = [joinable[k : k + JOINED_CHUNKS] for k in range(first, min(first + JOINED_CHUNKS * ENCODED_TOGETHER, len(joinable)), JOINED_CHUNKS)]
+            texts = [(b" " + b" ".join([chunks[k] for k in members])).decode(errors="replace") for members in some]
+            for members, text, encoding in zip(some, texts, self.tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
+                own = np.array(encoding.ids, np.uint32)
+                ends = np.cumsum([len(chunk) + 1 for chunk in text[1:].split(" ")])
+                at = np.searchsorted(ends, np.fromiter(map(_END, encoding.offsets), np.int64, len(own)))
+                lengths[members] = np.bincount(at, minlength=len(members))
+                starts[members] = done + np.cumsum(lengths[members]) - lengths[members]
+                ids.append(own)
+                done += len(own)
+        for first in range(0, len(alone), JOINED_CHUNKS * ENCODED_TOGETHER):
+            some = alone[first : first + JOINED_CHUNKS * ENCODED_TOGETHER]
+            for (k, _), encoding in zip(some, self.tokenizer.encode_batch_fast([text for _, text in some], add_special_tokens=False), strict=True):
                 ids.append(np.array(encoding.ids, np.uint32))
-                if len(members) == 1:
-                    lengths[members[0]] = len(ids[-1])
-                elif len(ids[-1]):
-                    ends = np.cumsum([len(chunks[k]) for k in members])
-                    own = np.searchsorted(ends, np.array(encoding.offsets)[:, 1])
-                    lengths[members[0] : members[-1] + 1] = np.bincount(own, minlength=len(members))
-        return np.concatenate(ids), lengths
+                starts[k], lengths[k] = done, len(ids[-1])
+                done += len(ids[-1])
+        return np.concatenate(ids), starts, lengths, runs_on
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row as uint32, number of ids of each text)."""
@@ -93,8 +107,8 @@ class ChunkEncoder:
             return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         if len(self._codes) > REMEMBERED_CHUNKS:
             self._forget()
-        if self._lowers:  # capitals then share the small letters' entries, but must first join accents that follow them
-            lowered = [text.lower() for text in texts]
+        if self._lowers or self._drops_space:  # variants then share an entry, but accents must join capitals before these change
+            lowered = [text.translate(self._normal) for text in texts]
             texts = [text if any(mark in low for mark in (b"\xcc", b"\xcd", *self._markers)) else low for text, low in zip(texts, lowered, strict=True)]
         split = pc.split_pattern(pa.array(texts, pa.binary()), b" ")
         edges = split.offsets.to_numpy().astype(np.int64)
