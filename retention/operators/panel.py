@@ -275,6 +275,29 @@ def panel_profile(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return customer_profile(segment_carries(summary, plan_counts(clean), tail))
 
 
+def customer_statistics(panel: DataFrame) -> DataFrame:
+    """Spend and dates of each customer, as in the profile, from the raw panel without ordering it.
+
+    These values need no order, so copies are dropped by row_id and customers are
+    summed up with partial results: a large one costs each task one small row.
+    Filling missing amounts with the mean changes the count only.
+    """
+    amt = F.col("transaction_amount")
+    rows = panel_rows(panel).where(F.col("customer_id").isNotNull() & F.col("row_id").isNotNull()).dropDuplicates(["row_id"])
+    sums = rows.groupBy("customer_id").agg(
+        F.when(F.count(amt) > 0, F.count(F.lit(1))).otherwise(F.lit(0)).alias("txn_count"),
+        F.avg(amt).alias("avg_amount"),
+        (F.var_pop(amt) * F.count(amt)).alias("m2"),
+        F.max(amt).alias("max_amount"),
+        F.min(amt).alias("min_amount"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    )
+    n = F.col("txn_count")
+    deviation = F.when(n >= 2, F.sqrt(F.col("m2") / (n - 1))).otherwise(F.lit(0.0))
+    return sums.withColumn("std_amount", deviation).drop("m2")
+
+
 def _tail_sum(tail: Column, count: Column, fill: Column) -> Column:
     """Sum of the filled amounts of the last ``count`` entries of a carried tail."""
     recent = F.slice(tail, -count, count)

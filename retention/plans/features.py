@@ -46,13 +46,13 @@ def sort_panel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
 def customer_spend_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per-customer count, mean, sample deviation, max and min of imputed amounts."""
-    p = _profile(spark, data_dir, settings)
+    p = P.customer_statistics(read_panel(spark, data_dir))
     return p.select("customer_id", "txn_count", "avg_amount", "std_amount", "max_amount", "min_amount")
 
 
 def customer_activity_span(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """First and last observation dates and days from the last one to the as-of date."""
-    p = _profile(spark, data_dir, settings)
+    p = P.customer_statistics(read_panel(spark, data_dir))
     return p.select(
         "customer_id",
         "first_date",
@@ -103,7 +103,7 @@ def spending_variability(spark: SparkSession, data_dir: str, settings: Settings
     """Coefficient of variation of each customer's spending (NULL for a zero or missing mean)."""
     from retention.functions import safe_div
 
-    p = _profile(spark, data_dir, settings)
+    p = P.customer_statistics(read_panel(spark, data_dir))
     return p.select("customer_id", safe_div("std_amount", "avg_amount").alias("spending_variability"))
 
 
