@@ -3,13 +3,13 @@
 1. ``feature_bin_profile``: each training feature is cut at its distinct
    quartiles (right-closed bins); every bin records bounds, frequency, mean and
    population deviation. At most 13 x 4 rows: a fitted parameter of bounded size.
-2. ``neighbours``: for each instance, samples drawn bin by bin (bin by
-   frequency, then a normal truncated to the bin). Generation runs in Arrow
-   batches (``mapInPandas``), partitioned by (instance, block of samples).
-3. Neighbours are scaled and scored by the saved model, weighted by an
-   exponential kernel of the number of features whose bin differs, and each
-   instance's weighted ridge fits are solved from per-instance moment sums
-   (a ``groupBy`` with map-side combining), never from the raw neighbours.
+2. ``drawn_pool``: random rows drawn bin by bin (bin by frequency, then a normal
+   truncated to the bin). All instances share them as their neighbours, for the
+   draws don't depend on the instance; only which of their bins match does.
+3. The saved model scores the pool once and each instance once. An instance's
+   neighbours are weighted by an exponential kernel of the number of features
+   whose bin differs, and its weighted ridge fits are solved from moment sums,
+   many instances at a time, in one pass over the instances without a shuffle.
 """
 
 from __future__ import annotations
@@ -184,66 +184,51 @@ def _neighbour_schema() -> T.StructType:
     return T.StructType(fields)
 
 
-def neighbours(instances: DataFrame, profile: Profile, settings: Settings, block: int = 250) -> DataFrame:
-    """Random neighbours of each instance (sample 0 is the instance), one wide row per sample.
+def drawn_pool(profile: Profile, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+    """(values, bins) of the random neighbours, one row each and one column per feature.
 
-    ``instances`` has ``row_id`` and the 13 ``filled_*`` values. Work is split
-    into blocks of samples per instance, so one instance never sits in one task.
-    The generator captures only plain data (bin ids, cut points, frequencies and
-    the tabulated inverse CDFs), so Python workers need nothing but NumPy.
+    There are ``lime_samples`` - 1 of them, however many instances are explained;
+    the same profile and seed give the same rows.
     """
-    samples, seed, grid = settings.lime_samples, settings.seed, _GRID
-    blocks = max(1, math.ceil(samples / block))
-    names = list(FEATURES)
-    value_cols = [filled(f) for f in FEATURES]
-    plan = []
+    rng, n = np.random.default_rng(settings.seed), settings.lime_samples - 1
+    values, drawn = [], []
     for f in FEATURES:
         bins = profile.bins[f]
-        plan.append(
-            (
-                np.array([b["bin"] for b in bins], dtype=np.int64),
-                np.cumsum([b["freq"] for b in bins]),
-                profile.tables[f],
-                profile.cuts[f],
-            )
-        )
+        share = np.cumsum([b["freq"] for b in bins])
+        pick = np.minimum(np.searchsorted(share / share[-1], rng.random(n), side="right"), len(bins) - 1)
+        level = rng.random(n) * _GRID
+        low = np.floor(level).astype(np.int64)
+        table = profile.tables[f]
+        values.append(table[pick, low] * (1 - level + low) + table[pick, low + 1] * (level - low))
+        drawn.append(np.array([b["bin"] for b in bins])[pick])
+    return np.stack(values, axis=1), np.stack(drawn, axis=1)
+
+
+def _own_bins(frame: pd.DataFrame, columns: list[str], cuts: list[list[float]]) -> np.ndarray:
+    return np.stack([np.searchsorted(c, frame[name], side="left") for name, c in zip(columns, cuts, strict=True)], axis=1)
+
+
+def neighbours(instances: DataFrame, profile: Profile, settings: Settings) -> DataFrame:
+    """Random neighbours of each instance (sample 0 is the instance), one wide row per sample.
+
+    ``instances`` has ``row_id`` and the 13 ``filled_*`` values.
+    """
+    columns, cuts = [filled(f) for f in FEATURES], [profile.cuts[f] for f in FEATURES]
+    values, drawn = drawn_pool(profile, settings)
+    schema = _neighbour_schema()
 
     def generate(batches):
-        for pdf in batches:
-            out = []
-            for row in pdf.to_dict("records"):
-                rid, blk = int(row["row_id"]), int(row["block"])
-                start, stop = blk * block, min(samples, (blk + 1) * block)
-                n = stop - start
-                if n <= 0:
-                    continue
-                rng = np.random.default_rng([seed, rid & 0x7FFFFFFF, (rid >> 31) & 0x7FFFFFFF, blk])
-                frame = {"row_id": np.full(n, rid, dtype=np.int64), "sample": np.arange(start, stop, dtype=np.int32)}
-                idx = np.arange(n)
-                for name, col, (ids, cum, tables, cuts) in zip(names, value_cols, plan):
-                    own_value = float(row[col])
-                    own_bin = int(sum(1 for c in cuts if c < own_value))
-                    pick = np.minimum(np.searchsorted(cum / cum[-1], rng.random(n), side="right"), len(ids) - 1)
-                    level = rng.random(n) * grid
-                    lo = np.floor(level).astype(np.int64)
-                    frac = level - lo
-                    t = tables[pick]
-                    vals = t[idx, lo] * (1 - frac) + t[idx, np.minimum(lo + 1, grid)] * frac
-                    drawn = ids[pick].copy()
-                    if start == 0:
-                        vals[0], drawn[0] = own_value, own_bin
-                    frame[col] = vals
-                    frame[f"bin_{name}"] = drawn.astype(np.int32)
-                    frame[f"z_{name}"] = (drawn == own_bin).astype(np.int32)
-                out.append(pd.DataFrame(frame))
-            if out:
-                yield pd.concat(out, ignore_index=True)
-
-    work = instances.select("row_id", *value_cols).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    )
-    work = work.repartition("row_id", "block")
-    return work.mapInPandas(generate, _neighbour_schema())
+        for frame in batches:
+            own = _own_bins(frame, columns, cuts)
+            for row_id, given, bins in zip(frame["row_id"], frame[columns].to_numpy(float), own, strict=True):
+                all_bins = np.vstack([bins, drawn])
+                parts = [np.vstack([given, values]), all_bins, all_bins == bins]
+                out = pd.concat([pd.DataFrame(part) for part in parts], axis=1)
+                out.insert(0, "sample", np.arange(len(out)), allow_duplicates=True)
+                out.insert(0, "row_id", row_id, allow_duplicates=True)
+                yield out.set_axis(schema.names, axis=1)
+
+    return instances.select("row_id", *columns).mapInPandas(generate, schema)
 
 
 def long_neighbours(wide: DataFrame) -> DataFrame:
@@ -265,83 +250,41 @@ def long_neighbours(wide: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ weighted ridge
 
 
-def moments(scored: DataFrame, settings: Settings) -> DataFrame:
-    """Per instance: weighted sums needed by the ridge fits (combined map-side)."""
-    d = len(FEATURES)
-    width = settings.lime_kernel_width
-    mismatches = sum((F.lit(1) - F.col(f"z_{f}")) for f in FEATURES)
-    w = F.exp(-mismatches.cast("double") / F.lit(2.0 * width * width * d))
-    y = F.col("churn_probability")
-    z = [F.col(f"z_{f}").cast("double") for f in FEATURES]
-    aggs = [F.sum(w).alias("s0"), F.sum(w * y).alias("sy"), F.sum(w * y * y).alias("syy")]
-    aggs += [F.sum(w * z[j]).alias(f"sx_{j}") for j in range(d)]
-    aggs += [F.sum(w * z[j] * y).alias(f"sxy_{j}") for j in range(d)]
-    aggs += [F.sum(w * z[j] * z[k]).alias(f"sxx_{j}_{k}") for j in range(d) for k in range(j, d)]
-    return scored.groupBy("row_id").agg(*aggs)
-
-
-EXPLANATION_SCHEMA = T.StructType(
-    [
-        T.StructField("row_id", T.LongType()),
-        T.StructField("feature", T.StringType()),
-        T.StructField("weight", T.DoubleType()),
-        T.StructField("intercept", T.DoubleType()),
-        T.StructField("r2", T.DoubleType()),
-        T.StructField("local_pred", T.DoubleType()),
-    ]
-)
-
-
-def solve(moment_rows: DataFrame, settings: Settings, k: int) -> DataFrame:
-    """Selection fit (all features) then final fit on the k strongest, per instance.
-
-    Weighted ridge with an unpenalised intercept, from moment sums:
-    centre by the weighted means, solve (Xc' W Xc + alpha I) b = Xc' W yc,
-    and score R^2 with the same weights.
-    """
-    d = len(FEATURES)
-    names = list(FEATURES)
-    sel_alpha, final_alpha = settings.lime_selection_alpha, settings.lime_final_alpha
-    columns = [f.name for f in EXPLANATION_SCHEMA.fields]
-
-    def ridge(s0, sx, sxx, sy, sxy, syy, alpha, cols):
-        xbar, ybar = sx[cols] / s0, sy / s0
-        a = sxx[np.ix_(cols, cols)] - s0 * np.outer(xbar, xbar) + alpha * np.eye(len(cols))
-        b = sxy[cols] - s0 * xbar * ybar
-        beta = np.linalg.solve(a, b)
-        intercept = ybar - xbar @ beta
-        sse = (
-            syy
-            - 2 * (intercept * sy + beta @ sxy[cols])
-            + intercept**2 * s0
-            + 2 * intercept * (beta @ sx[cols])
-            + beta @ sxx[np.ix_(cols, cols)] @ beta
-        )
-        sst = syy - s0 * ybar**2
-        r2 = 1 - sse / sst if sst > 0 else 0.0
-        return beta, intercept, r2
+EXPLANATION_SCHEMA = "row_id long, feature string, condition string, weight double, intercept double, r2 double, local_pred double"
 
-    def fit(batches):
-        for pdf in batches:
-            out = []
-            for r in pdf.to_dict("records"):
-                s0, sy, syy = r["s0"], r["sy"], r["syy"]
-                sx = np.array([r[f"sx_{j}"] for j in range(d)])
-                sxy = np.array([r[f"sxy_{j}"] for j in range(d)])
-                sxx = np.zeros((d, d))
-                for j in range(d):
-                    for kk in range(j, d):
-                        sxx[j, kk] = sxx[kk, j] = r[f"sxx_{j}_{kk}"]
-                everything = list(range(d))
-                coef, _, _ = ridge(s0, sx, sxx, sy, sxy, syy, sel_alpha, everything)
-                order = sorted(everything, key=lambda j: (-abs(coef[j]), j))[:k]
-                beta, intercept, r2 = ridge(s0, sx, sxx, sy, sxy, syy, final_alpha, order)
-                local = float(intercept + np.sum(beta))
-                for j, b in zip(order, beta):
-                    out.append((int(r["row_id"]), names[j], float(b), float(intercept), float(r2), local))
-            yield pd.DataFrame(out, columns=columns)
-
-    return moment_rows.mapInPandas(fit, EXPLANATION_SCHEMA)
+#: Bin patterns whose moment sums are computed at a time.
+_PATTERNS = 32
+
+
+def _pattern_moments(patterns: np.ndarray, drawn: np.ndarray, scores: np.ndarray, width: float) -> np.ndarray:
+    """Weighted sums of products of (z of each feature, score, 1) over the pool, for each pattern of bins."""
+    out = []
+    for start in range(0, len(patterns), _PATTERNS):
+        z = drawn[None] == patterns[start : start + _PATTERNS, None]
+        d = z.shape[2]
+        weights = np.exp((z.sum(2) - d) / (2 * width * width * d))
+        rest = np.broadcast_to(np.stack([scores, np.ones_like(scores)], axis=1), (*z.shape[:2], 2))
+        terms = np.concatenate([z, rest], axis=2)
+        out.append((terms * weights[:, :, None]).transpose(0, 2, 1) @ terms)
+    return np.concatenate(out)
+
+
+def _ridge(moments: np.ndarray, kept: np.ndarray, alpha: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(coefficients, intercepts, r2) of weighted ridge fits of the score on the ``kept`` features, one per row.
+
+    The intercept is not penalised: sums are centred by the weighted means first.
+    """
+    total = moments[:, -1, -1]
+    means = moments[:, -1, :-1] / total[:, None]
+    centred = moments[:, :-1, :-1] - total[:, None, None] * means[:, :, None] * means[:, None, :]
+    xx = np.take_along_axis(np.take_along_axis(centred, kept[:, :, None], 1), kept[:, None, :], 2)
+    xy = np.take_along_axis(centred[:, :, -1], kept, 1)
+    slopes = np.linalg.solve(xx + alpha * np.eye(kept.shape[1]), xy[:, :, None])[:, :, 0]
+    intercepts = means[:, -1] - (slopes * np.take_along_axis(means, kept, 1)).sum(1)
+    spread = centred[:, -1, -1]
+    left = spread - 2 * (slopes * xy).sum(1) + np.einsum("ni,nij,nj->n", slopes, xx, slopes)
+    varies = spread > 1e-12 * moments[:, -2, -2]  # else all scores are equal but for rounding
+    return slopes, intercepts, np.where(varies, 1 - left / np.where(varies, spread, 1), 0.0)
 
 
 def bin_conditions(feature: str, cuts: list[float]) -> list[str]:
@@ -352,28 +295,51 @@ def bin_conditions(feature: str, cuts: list[float]) -> list[str]:
     return [f"{feature} <= {cuts[0]:.2f}", *inner, f"{feature} > {cuts[-1]:.2f}"]
 
 
-def conditions(instances: DataFrame, profile: Profile) -> DataFrame:
-    """(row_id, feature, condition): the instance's own bin of each feature, as text."""
-    entries = []
-    for f in FEATURES:
-        cuts = profile.cuts[f]
-        below = sum((F.when(F.col(filled(f)) > F.lit(c), 1).otherwise(0) for c in cuts), F.lit(0))
-        texts = F.array(*map(F.lit, bin_conditions(f, cuts)))
-        entries.append(F.struct(F.lit(f).alias("feature"), F.element_at(texts, below + 1).alias("condition")))
-    return instances.select("row_id", F.inline(F.array(*entries)))
-
-
 def explain(instances: DataFrame, scorer, profile: Profile, settings: Settings, k: int) -> DataFrame:
     """Explanations of ``instances`` (row_id + filled_* values): one row per (row_id, kept feature).
 
-    ``scorer`` maps a DataFrame of filled_* columns to one with churn_probability.
+    A first fit on all features picks the k strongest, a second one on those
+    gives the weights. ``scorer`` maps a DataFrame of filled_* columns to one
+    with churn_probability; it sees the shared neighbours once and each instance once.
     """
-    wide = neighbours(instances, profile, settings)
-    scored = scorer(wide)
-    fits = solve(moments(scored, settings), settings, k)
-    return fits.join(conditions(instances, profile), ["row_id", "feature"]).select(
-        "row_id", "feature", "condition", "weight", "intercept", "r2", "local_pred"
-    )
+    columns, cuts = [filled(f) for f in FEATURES], [profile.cuts[f] for f in FEATURES]
+    texts = [np.array(bin_conditions(f, profile.cuts[f]), object) for f in FEATURES]
+    values, drawn = drawn_pool(profile, settings)
+    rows = [(n, *row) for n, row in enumerate(values.tolist())]
+    pool = instances.sparkSession.createDataFrame(rows, "sample long, " + ", ".join(f"{c} double" for c in columns))
+    scored = scorer(pool).select("sample", "churn_probability").collect()  # lime_samples rows at most
+    scores = np.array([score for _, score in sorted(scored)], float)
+    names, width = np.array(FEATURES, object), settings.lime_kernel_width
+    first_alpha, last_alpha = settings.lime_selection_alpha, settings.lime_final_alpha
+
+    def fit(batches):
+        for frame in batches:
+            if frame.empty:
+                continue
+            own = _own_bins(frame, columns, cuts)
+            patterns, which = np.unique(own, axis=0, return_inverse=True)
+            itself = np.ones((len(frame), len(columns) + 2))  # its own bins all match, with weight 1
+            itself[:, -2] = frame["churn_probability"]
+            sums = _pattern_moments(patterns, drawn, scores, width)[which.ravel()] + itself[:, :, None] * itself[:, None, :]
+            everything = np.tile(np.arange(len(columns)), (len(frame), 1))
+            strength = np.abs(_ridge(sums, everything, first_alpha)[0])
+            kept = np.argsort(-strength, axis=1, kind="stable")[:, :k]
+            slopes, intercepts, r2 = _ridge(sums, kept, last_alpha)
+            each = kept.shape[1]
+            conditions = np.stack([t[b] for t, b in zip(texts, own.T, strict=True)], axis=1)
+            yield pd.DataFrame(
+                {
+                    "row_id": np.repeat(frame["row_id"].to_numpy(), each),
+                    "feature": names[kept].ravel(),
+                    "condition": np.take_along_axis(conditions, kept, 1).ravel(),
+                    "weight": slopes.ravel(),
+                    "intercept": np.repeat(intercepts, each),
+                    "r2": np.repeat(r2, each),
+                    "local_pred": np.repeat(intercepts + slopes.sum(1), each),
+                }
+            )
+
+    return scorer(instances.select("row_id", *columns)).select("row_id", *columns, "churn_probability").mapInPandas(fit, EXPLANATION_SCHEMA)
 
 
 def top_contributions(explanations: DataFrame, key: str, k: int) -> DataFrame:

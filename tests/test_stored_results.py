@@ -54,7 +54,8 @@ def test_conditions_and_neighbours_follow_the_saved_cut_points(spark):
     values = {1: -0.5, 2: 1.0, 3: 1.5, 4: 3.0, 5: 9.0}
     instances = spark.createDataFrame([(k, *[v] * len(FEATURES)) for k, v in values.items()], ["row_id", *map(X.filled, FEATURES)])
     name = FEATURES[0]
-    found = {r["row_id"]: r["condition"] for r in X.conditions(instances, profile).where(F.col("feature") == name).collect()}
+    explained = X.explain(instances, lambda rows: rows.withColumn("churn_probability", F.lit(0.5)), profile, DEFAULTS, len(FEATURES))
+    found = {r["row_id"]: r["condition"] for r in explained.where(F.col("feature") == name).collect()}
     assert found == {1: f"{name} <= 0.00", 2: f"0.00 < {name} <= 1.00", 3: f"1.00 < {name} <= 2.00", 4: f"2.00 < {name} <= 4.00", 5: f"{name} > 4.00"}
     wide = X.neighbours(instances, profile, DEFAULTS.replace(lime_samples=2000)).where("sample > 0")
     share = {r[0]: r[1] for r in wide.groupBy("row_id").agg(F.avg(f"z_{name}")).collect()}
