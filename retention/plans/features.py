@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from retention.functions import date_lit
 from retention.operators import panel as P
 from retention.settings import DEFAULTS, Settings
-from retention.sources import csv_io, storage, typed_csv
+from retention.sources import csv_io, scratch, storage, typed_csv
 from retention.sources.tables import MODEL_TABLE_SCHEMA, read_panel
 
 
@@ -128,10 +128,50 @@ def inactive_falling_spend(spark: SparkSession, data_dir: str, settings: Setting
     )
 
 
-def enrich_panel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Raw panel -> enriched panel (imputed rows + 24 behaviour columns), stored as a table."""
+#: Rows to a part of the stored enriched panel, and the most parts it gets.
+PART_ROWS, MOST_PARTS = 10_000_000, 10_000
+
+
+def in_parts(enriched: DataFrame, parts: int) -> DataFrame:
+    """``enriched`` with the columns ``parts`` and ``part``, all rows of a customer in one part.
+
+    Rows come together by part, a large one in several tasks, so that few files are written.
+    """
+    part = F.pmod(F.xxhash64("customer_id"), F.lit(parts)).cast("int")
+    rows = enriched.withColumn("parts", F.lit(parts)).withColumn("part", part)
+    return rows.hint("rebalance", "part") if parts > 1 else rows
+
+
+def enrich_panel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, part_rows: int = PART_ROWS) -> DataFrame:
+    """Raw panel -> enriched panel (imputed rows + 24 behaviour columns), stored as a table.
+
+    The table is cut by customer into parts of about ``part_rows`` rows, so that
+    later deliveries replace only the parts of their customers.
+    """
     out = P.enriched_panel(_features(spark, data_dir, settings))
-    return storage.write_table(out, storage.table_location(spark, data_dir, "enriched_panel"))
+    parts = min(MOST_PARTS, read_panel(spark, data_dir).count() // part_rows + 1)
+    place = storage.table_location(spark, data_dir, "enriched_panel")
+    return storage.write_table(in_parts(out, parts), place, ["parts", "part"]).select(out.columns)
+
+
+def replace_customers(spark: SparkSession, place: str, customers: DataFrame, refreshed: DataFrame) -> list[int]:
+    """Put ``refreshed`` in the place of all rows of ``customers`` in the enriched panel stored at ``place``.
+
+    Only the parts that hold these customers are written; returns their numbers.
+    A run that was cut short is made good by running it again.
+    """
+    stored = spark.read.parquet(place)
+    first = stored.select("parts").first()
+    parts = first["parts"] if first else 1
+    part = F.pmod(F.xxhash64("customer_id"), F.lit(parts)).cast("int")
+    touched = sorted(r["part"] for r in customers.select(part.alias("part")).distinct().collect())  # MOST_PARTS numbers at most
+    kept = stored.where(F.col("part").isin(touched)).join(customers, "customer_id", "left_anti").select(refreshed.columns)
+    rows = scratch.stage(in_parts(kept.unionByName(refreshed), parts), "enriched-parts")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("parts", "part").parquet(place)
+    filled = {r["part"] for r in rows.select("part").distinct().collect()}
+    for emptied in set(touched) - filled:  # a part without rows isn't replaced by the write above
+        rows.drop("parts", "part").limit(0).write.mode("overwrite").parquet(f"{place}/parts={parts}/part={emptied}")
+    return touched
 
 
 def _model_table_key(spark: SparkSession, data_dir: str, settings: Settings) -> str:

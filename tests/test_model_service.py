@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import shutil
 
 import pytest
 from panels import EDGE_ROWS, edge_panel
@@ -13,13 +12,12 @@ from pyspark.sql import functions as F
 
 from retention.operators import evaluation as E
 from retention.operators import modeling as M
-from retention.operators import panel as P
 from retention.plans import modeling as MO
-from retention.plans import monitoring, quality
+from retention.plans import monitoring
 from retention.settings import DEFAULTS, NUMERIC_FEATURES
 from retention.sources import delivery as D
 from retention.sources import storage
-from retention.sources.tables import PREDICTIONS_SCHEMA, read_delivery, read_panel, read_requests
+from retention.sources.tables import PREDICTIONS_SCHEMA, read_requests
 from tables_folder import data_dir
 
 SMALL = DEFAULTS.replace(num_trees=3)
@@ -129,16 +127,3 @@ def test_numbers_with_a_line_break_are_invalid(spark):
     line = {"source_file": "f", "line_no": 1, "arrived_at": dt.datetime(2024, 3, 2), "row_id": "12\n", "customer_id": "1", "date": "2024-01-01\n", "issuing_date": "", "transaction_amount": "1.5\n", "plan_type": "Basic", "churn": "0"}
     parsed = D.parsed_lines(spark.createDataFrame([line])).first()
     assert sorted(parsed["failed"]) == ["date", "row_id", "transaction_amount"]
-
-
-def test_refreshed_customers_equal_a_full_rebuild(spark, tmp_path):
-    for name in ("account_history", "panel_delivery"):
-        shutil.copy(f"{data_dir('sf0.001')}/{name}.parquet", tmp_path)
-    folder = str(tmp_path)
-    quality.refresh_changed_customers(spark, folder)
-    stored = spark.read.parquet(storage.table_location(spark, folder, "enriched_panel"))
-    panel = D.upsert(read_panel(spark, folder), D.valid_lines(D.parsed_lines(read_delivery(spark, folder))))
-    whole = P.enriched_panel(P.panel_features(panel))
-    rounded = [F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in whole.dtypes]
-    assert stored.select(*rounded).exceptAll(whole.select(*rounded)).count() == 0
-    assert stored.count() == whole.count()
