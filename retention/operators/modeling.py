@@ -88,3 +88,18 @@ def churn_probability(scored: DataFrame) -> DataFrame:
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return churn_probability(model.transform(rows))
+
+
+def score_by_first_trees(model: PipelineModel, rows: DataFrame, count: int) -> DataFrame:
+    """Scores by the first ``count`` trees of a boosted model: those of a model fitted with that many trees only.
+
+    Boosting adds trees one after another, so a small ensemble is the beginning of a larger one.
+    """
+    *preparation, boosted = model.stages
+    scored = PipelineModel(stages=preparation).transform(rows)
+    names = [f"tree_{n}" for n in range(count)]
+    for name, tree in zip(names, boosted.trees, strict=False):
+        scored = tree.setFeaturesCol(VECTOR).setPredictionCol(name).transform(scored)
+    margin = sum(F.lit(weight) * F.col(name) for name, weight in zip(names, boosted.treeWeights, strict=False))
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-2.0 * margin))
+    return scored.withColumn("churn_probability", p).withColumn("prediction", (margin > 0).cast("int")).drop(*names)

@@ -320,10 +320,11 @@ def retrain_after_delivery(spark: SparkSession, data_dir: str, settings: Setting
 # ---------------------------------------------------------------- comparisons
 
 
-def _test_quality(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    pairs = M.score(model, rows.where((F.col("is_test") == 1) & F.col("churn").isNotNull())).select(
-        F.col("churn").alias("label"), "prediction"
-    )
+def _test_quality(model: PipelineModel, rows: DataFrame, trees: int | None = None) -> DataFrame:
+    """Accuracy and MCC on the labelled test rows, by the first ``trees`` of a boosted model if given."""
+    test = rows.where((F.col("is_test") == 1) & F.col("churn").isNotNull())
+    scored = M.score_by_first_trees(model, test, trees) if trees else M.score(model, test)
+    pairs = scored.select(F.col("churn").alias("label"), "prediction")
     return E.accuracy_mcc(E.confusion_counts(pairs, []), [])
 
 
@@ -353,24 +354,29 @@ def compare_models(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return table.withColumn("rank", F.row_number().over(order))
 
 
-TUNING_GRID = [(3, 20), (3, 100), (6, 20), (6, 100)]
+TUNING_DEPTHS, TUNING_SIZES = (3, 6), (20, 100)
+
 
+def tune_boosted_trees(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folds: int = 3, sizes: tuple[int, ...] = TUNING_SIZES
+) -> DataFrame:
+    """Customer-fold cross-validation of boosted-tree depth and size; mean and spread of MCC.
 
-def tune_boosted_trees(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folds: int = 3) -> DataFrame:
-    """Customer-fold cross-validation of boosted-tree depth and size; mean and spread of MCC."""
+    One model is fitted per depth and fold, of the largest size; its first trees stand for the smaller sizes.
+    """
     rows = split_rows(spark, data_dir, settings)
     labelled = PR.training_rows(rows).withColumn("fold", PR.fold_of("customer_id", settings.seed, folds))
     labelled = storage.materialize(labelled, data_dir, "tuning_rows")
 
     def run(job):
-        depth, trees, fold = job
+        depth, fold = job
         fold_rows = labelled.withColumn("is_test", (F.col("fold") == fold).cast("int"))
-        model, _ = M.fit_pipeline(fold_rows, M.boosted_trees(settings, num_trees=trees, max_depth=depth))
-        return depth, trees, fold, float(_test_quality(model, fold_rows).first()["mcc"])
+        model, _ = M.fit_pipeline(fold_rows, M.boosted_trees(settings, num_trees=max(sizes), max_depth=depth))
+        found = {size: _test_quality(model, fold_rows, size if size < max(sizes) else None).first() for size in sizes}
+        return [(depth, size, fold, float(quality["mcc"])) for size, quality in found.items()]
 
-    jobs = [(d, t, f) for d, t in TUNING_GRID for f in range(folds)]
     with ThreadPoolExecutor(max_workers=4) as pool:
-        results = list(pool.map(run, jobs))
+        results = [row for found in pool.map(run, [(d, f) for d in TUNING_DEPTHS for f in range(folds)]) for row in found]
     per_fold = spark.createDataFrame(results, "max_depth int, num_trees int, fold int, mcc double")
     summary = per_fold.groupBy("max_depth", "num_trees").agg(
         F.avg("mcc").alias("mean_mcc"), F.stddev_pop("mcc").alias("std_mcc")
