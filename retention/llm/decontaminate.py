@@ -197,18 +197,20 @@ def remove_passages(
 ) -> DataFrame:
     """``docs`` with benchmark passages cut out of their texts; texts of nothing else go.
 
-    All other rows and texts stay as they are, null and empty ones too. A
-    column named ``passages`` is lost. Where the benchmark takes several
-    passes, texts are cut after the last, since passages may overlap.
+    All other rows, texts and columns stay as they are, null and empty texts too.
+    Where the benchmark takes several passes, texts are cut after the last,
+    since passages may overlap.
     """
-    columns = [c for c in docs.columns if c != "passages"]
+    columns, passages = docs.columns, "passages"
+    while passages.lower() in map(str.lower, columns):
+        passages += "_"
     sets = passes(benchmark, item_col, item_text_col, window_words, pass_words)
     first, second = next(sets), next(sets, None)
     text = F.col(text_col).cast("binary")
     if second is None:
-        cut = docs.withColumn("passages", _cutter(first)(text))
+        cut = docs.withColumn(passages, _cutter(first)(text))
     else:
-        found = stage(_with_findings(docs, chain([first, second], sets), text_col, "passages"), "findings")
-        cut = found.withColumn("passages", F.arrow_udf(_cut_found, "struct<hit:boolean,left:string>").asNondeterministic()(text, "passages.spans"))
-    cut = cut.where("not passages.hit or passages.left is not null")
-    return cut.withColumn(text_col, F.when(F.col("passages.hit"), F.col("passages.left")).otherwise(F.col(text_col))).select(columns)
+        found = stage(_with_findings(docs, chain([first, second], sets), text_col, passages), "findings")
+        cut = found.withColumn(passages, F.arrow_udf(_cut_found, "struct<hit:boolean,left:string>").asNondeterministic()(text, f"{passages}.spans"))
+    cut = cut.where(~F.col(f"{passages}.hit") | F.col(f"{passages}.left").isNotNull())
+    return cut.withColumn(text_col, F.when(F.col(f"{passages}.hit"), F.col(f"{passages}.left")).otherwise(F.col(text_col))).select(columns)

@@ -25,6 +25,8 @@ from retention.llm.links import components, forest, in_blocks
 from retention.sources.scratch import stage
 
 NEAREST = 8
+#: Up to this many vectors get ``NEAREST`` pivots each, and one more for each tenfold.
+NEAREST_ROWS = 100_000
 PIVOTS_PER_ROOT = 4
 #: Sampled vectors with a higher cosine than this to a pivot don't become pivots.
 PIVOT_COSINE = 0.8
@@ -49,7 +51,17 @@ def spread_pivots(sample: np.ndarray) -> np.ndarray:
     return np.concatenate([unit[kept], _unit(directions)])
 
 
-def _nearest(pivots: dict[int, np.ndarray]):
+def pivots_of_each(count: int) -> int:
+    """How many nearest pivots describe a vector in a table of ``count``.
+
+    The more pivots there are, the fewer of the nearest do two vectors share.
+    With this many, about 96 of 100 pairs at a cosine of 0.9 share two, from
+    100,000 vectors to a thousand million (random directions of length 64).
+    """
+    return NEAREST + max(0, math.ceil(math.log10(max(count, 1) / NEAREST_ROWS)))
+
+
+def _nearest(pivots: dict[int, np.ndarray], nearest: int):
     """Column function: the numbers of a vector's nearest pivots, nearest first.
 
     Lengths of which there are hardly any vectors have too few pivots of their
@@ -64,13 +76,13 @@ def _nearest(pivots: dict[int, np.ndarray]):
         for size in np.unique(sizes):
             rows = np.flatnonzero(sizes == size)
             own = pivots.get(int(size), np.zeros((0, size)))
-            if len(own) < NEAREST:
+            if len(own) < nearest:
                 for row in rows:
                     out[row] = [-2 * size, -2 * size - 1]
                 continue
             for part in np.array_split(rows, len(rows) // 4096 + 1):
                 near = _unit(flat[starts[part][:, None] + np.arange(size)].astype(np.float64)) @ own.T
-                best = np.argpartition(-near, NEAREST - 1, axis=1)[:, :NEAREST]
+                best = np.argpartition(-near, nearest - 1, axis=1)[:, :nearest]
                 order = np.argsort(-np.take_along_axis(near, best, 1), axis=1, kind="stable")
                 for row, numbers in zip(part, np.take_along_axis(best, order, 1).tolist(), strict=True):
                     out[row] = numbers
@@ -80,12 +92,12 @@ def _nearest(pivots: dict[int, np.ndarray]):
 
 
 def list_links(frame: pd.DataFrame, least_cosine: float) -> pd.DataFrame:
-    """Links among the vectors of one pivot's list: for each linked vector how many, and the smallest it reaches.
+    """Links among the vectors of one pivot's list: for each linked vector how many, and the smallest number it reaches.
 
     A pair may share many pivots; it counts only in the list of the two with the smallest numbers.
     """
     pivot, across = frame["pivot"].iloc[0], frame["low"].iloc[0] != frame["high"].iloc[0]
-    ids, copies, block = (frame[c].to_numpy() for c in ("first_id", "copies", "block"))
+    ids, copies, block = (frame[c].to_numpy() for c in ("number", "copies", "block"))
     shared = np.sort(np.stack(frame["nearest"].to_numpy()), axis=1)
     vectors = _unit(np.stack(frame["vector"].to_numpy()).astype(np.float64))
     row, place = np.nonzero(shared > pivot)
@@ -119,7 +131,8 @@ def near_vectors(
     """Links and group of every row: id, ``n_links``, ``component_id``, ``kept``.
 
     Rows are linked when their cosine is at least ``least_cosine``; each row
-    counts, so a repeated row links with its copies. ``component_id`` is the
+    counts, so a repeated row links with its copies, and different vectors under
+    one id have links of their own. ``component_id`` is the
     smallest id reachable over links, the row's own included, and ``kept``
     marks the rows that bear it. Vectors that are null, empty or zero or hold
     null or non-finite components link with nothing, and neither do vectors of
@@ -128,28 +141,30 @@ def near_vectors(
     numbers = F.col(vector_col).cast("array<double>")
     usable = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(numbers, lambda x: x != 0)
     rows = vectors.select(F.col(id_col).alias("id"), F.when(usable & F.col(id_col).isNotNull(), F.col(vector_col)).alias("vector"))
-    distinct = stage(rows.where("vector is not null").groupBy("vector").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")), "vectors")
+    classes = rows.where("vector is not null").groupBy("vector").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    distinct = stage(classes.withColumn("number", F.monotonically_increasing_id()), "vectors")
     count = distinct.count()
-    wanted = max(NEAREST, math.ceil(PIVOTS_PER_ROOT * math.sqrt(count)))
+    nearest = pivots_of_each(count)
+    wanted = max(nearest, math.ceil(PIVOTS_PER_ROOT * math.sqrt(count)))
     by_size: dict[int, list[list[float]]] = {}
-    for (vector,) in distinct.orderBy(F.xxhash64("first_id"), "first_id").limit(wanted).select("vector").collect():
+    for (vector,) in distinct.orderBy(F.xxhash64("first_id"), "first_id", "vector").limit(wanted).select("vector").collect():
         by_size.setdefault(len(vector), []).append(vector)
     pivots = {size: spread_pivots(np.array(own, np.float64)) for size, own in by_size.items()}
-    listed = distinct.withColumn("nearest", _nearest(pivots)("vector")).withColumn("pivot", F.explode("nearest")).withColumn("size", F.size("vector"))
-    average = max(64, count * NEAREST // wanted)
+    listed = distinct.drop("first_id").withColumn("nearest", _nearest(pivots, nearest)("vector")).withColumn("pivot", F.explode("nearest")).withColumn("size", F.size("vector"))
+    average = max(64, count * nearest // wanted)
     found = stage(
-        in_blocks(listed, ["size", "pivot"], "first_id", average)
+        in_blocks(listed, ["size", "pivot"], "number", average)
         .repartition("size", "pivot", "low", "high")  # else all blocks of a pivot would stay in the task of their join
         .groupBy("size", "pivot", "low", "high")
         .applyInPandas(lambda frame: list_links(frame, least_cosine), "a long, b long, links long"),
         "vector-links",
     )
-    groups = components(found.select("a", "b"))
-    counted = found.groupBy(F.col("a").alias("first_id")).agg(F.sum("links").alias("links"))
-    classes = (
-        distinct.join(counted, "first_id", "left")
-        .join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
-        .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "first_id").alias("component"))
+    groups = components(found.select("a", "b")).withColumnRenamed("node", "number")
+    counted = found.groupBy(F.col("a").alias("number")).agg(F.sum("links").alias("links"))
+    linked = stage(distinct.join(counted, "number", "left").join(groups, "number", "left").withColumn("component", F.coalesce("component", "number")), "linked-vectors")
+    smallest = linked.groupBy("component").agg(F.min("first_id").alias("smallest_id"))
+    classes = linked.join(smallest, "component").select(
+        "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.col("smallest_id").alias("component")
     )
     component = F.coalesce("component", "id")
     return rows.join(classes, "vector", "left").select(

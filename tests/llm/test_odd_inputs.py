@@ -57,6 +57,27 @@ def test_vectors_of_several_lengths(spark):
     assert len(rows) == 602 and component[600] == 0 and component[601] == 400
 
 
+def test_different_vectors_under_one_id_have_their_own_links(spark):
+    first, second, third = np.eye(16)[:3].tolist()
+    near = [x + 0.1 for x in first]
+    rows = [(5, first), (5, second), (9, near), (7, near), (8, second), (5, third), (None, first)]
+    got = embeddings.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r["vec_id"] or 0, r["n_links"], r["component_id"] or 0) for r in got) == [(0, 0, 0), (5, 0, 5), (5, 1, 5), (5, 2, 5), (7, 2, 5), (8, 1, 5), (9, 2, 5)]
+
+
+def test_more_pivots_describe_a_vector_as_the_table_grows():
+    assert [embeddings.pivots_of_each(n) for n in (0, 1, 100_000, 100_001, 10**7, 10**9)] == [8, 8, 8, 9, 10, 12]
+
+
+def test_columns_named_like_the_findings_are_kept(spark):
+    text = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, f"Before. {text}", "kept", 3)], "doc_id long, text string, passages string, Passages_ int")
+    for most in (1_000_000, 5):
+        benchmark = spark.createDataFrame([(1, text), (2, text + " eleven")], "item_id long, text string")
+        left = decontaminate.remove_passages(docs, benchmark, pass_words=most)
+        assert left.columns == docs.columns and left.collect()[0][1:] == ("Before. …", "kept", 3)
+
+
 def test_long_runs_of_digits_and_unclosed_marks_take_seconds():
     start = time.monotonic()
     assert [(k, a, b) for k, a, b, _ in personal_data.personal_data_in("0" * 5000 + ".1.1.1")] == [("ip", 0, 5006)]
