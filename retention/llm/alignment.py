@@ -241,7 +241,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str, id_col:
     struct = ",".join(f"{name}:{kind}" for name, kind in (column.split() for column in _DOC.split(", ")))
     schema = f"block long, docs array<struct<id:{id_type},{struct},n_words:long>>, words binary, word_links binary, links binary, pairs array<long>, counts array<long>"
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    blocks = stage(texts.mapInArrow(lambda batches: _blocks(batches, (byte_tokenizer, piece_model)), schema), "aligned")
+    blocks = stage(texts.mapInArrow(lambda batches: _blocks(batches, (byte_tokenizer, piece_model)), schema), "aligned", rows_together=1)
     linked = blocks.select(F.col("block").alias("home"), F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "pair")).select("home", "place", "pair.*")
     totals = linked.groupBy("pairs").agg(F.sum("counts").alias("total"))
     most = F.max("total").over(Window.partitionBy(F.col("pairs").bitwiseAND(0xFFFFFFFF)))
