@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+import glob
+
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from retention.sources import scratch
+from retention.sources import csv_io, scratch
+
+
+def test_csv_files_hold_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 10)
+    rows = spark.range(95).select("id", F.concat(F.lit("two\nlines "), F.col("id")).alias("note")).coalesce(1)
+    csv_io.write_csv(rows, str(tmp_path / "notes"))
+    assert len(glob.glob(f"{tmp_path}/notes/part-*")) == 10
+    assert sorted(csv_io.read_csv(spark, str(tmp_path / "notes"), rows.schema).collect()) == rows.collect()
 
 
 def test_large_rows_are_stored_in_small_groups(spark):
