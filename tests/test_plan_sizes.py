@@ -7,7 +7,8 @@ import io
 
 from pyspark.sql import functions as F
 
-from retention.plans import features, modeling
+from retention.plans import features, modeling, quality
+from tables_folder import data_dir
 
 
 def plan_of(df) -> str:
@@ -25,3 +26,7 @@ def test_one_hot_query_stays_small_with_many_plans(spark, monkeypatch):
     spark.conf.unset("spark.sql.debug.maxToStringFields")
     for row_id, _, onehot in found.collect():
         assert len(onehot) == 499 and [k for k, bit in enumerate(onehot) if bit] == ([row_id - 1] if row_id else [])
+
+
+def test_panel_checks_count_no_distinct_rows(spark):
+    assert "count(distinct" not in plan_of(quality.validate_panel(spark, data_dir()))
