@@ -8,6 +8,7 @@ import io
 from pyspark.sql import functions as F
 
 from retention.plans import features, modeling, quality
+from retention.sources.tables import PANEL_SCHEMA
 from tables_folder import data_dir
 
 
@@ -30,3 +31,8 @@ def test_one_hot_query_stays_small_with_many_plans(spark, monkeypatch):
 
 def test_panel_checks_count_no_distinct_rows(spark):
     assert "count(distinct" not in plan_of(quality.validate_panel(spark, data_dir()))
+
+
+def test_monthly_summary_drops_copies_without_sorting(spark, tmp_path):
+    spark.createDataFrame([], PANEL_SCHEMA).write.parquet(f"{tmp_path}/account_history.parquet")
+    assert "SortAggregate" not in plan_of(quality.monthly_panel_summary(spark, str(tmp_path)))
