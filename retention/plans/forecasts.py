@@ -19,7 +19,7 @@ from retention.operators import modeling as M
 from retention.operators.preparation import VECTOR
 from retention.plans.cohorts import month_starts, monthly_training_snapshots
 from retention.settings import DEFAULTS, Settings
-from retention.sources import storage
+from retention.sources import scratch, storage
 
 NUMBERS = ["txn_count", "avg_amount", "std_amount", "recency_days", "plan_switch_count", "premium_ratio"]
 HORIZON_DAYS = 59
@@ -60,7 +60,7 @@ def forecast_target_window_churn(
 
     The fitted model and the forecast are stored together.
     """
-    snapshots = monthly_training_snapshots(spark, data_dir, settings, last=cutoff, horizon_days=HORIZON_DAYS)
+    snapshots = scratch.stage(monthly_training_snapshots(spark, data_dir, settings, last=cutoff, horizon_days=HORIZON_DAYS), "snapshots")
     model = fit_snapshots(labelled_by(snapshots, cutoff), settings)
     key = storage.state_key(spark, data_dir, ["account_history"], settings, cutoff)
     version = storage.new_version(storage.table_location(spark, data_dir, "churn_forecast"), key)
@@ -76,7 +76,7 @@ def snapshot_model_backtest(spark: SparkSession, data_dir: str, settings: Settin
     Accuracy and MCC are null where the training snapshot lacks a class or the test snapshot is empty.
     """
     cutoffs = month_starts(dt.date(2023, 1, 1), dt.date(2024, 1, 1))
-    snapshots = monthly_training_snapshots(spark, data_dir, settings, cutoffs[0], cutoffs[-1], HORIZON_DAYS)
+    snapshots = scratch.stage(monthly_training_snapshots(spark, data_dir, settings, cutoffs[0], cutoffs[-1], HORIZON_DAYS), "snapshots")
     counts = snapshots.groupBy("cutoff").agg(F.count(F.lit(1)), F.sum("horizon_churn")).collect()
     sizes = {cutoff: (rows, churned) for cutoff, rows, churned in counts}
 
