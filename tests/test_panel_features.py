@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panels import EDGE_ROWS, TS, edge_panel
 from retention.operators import panel as P
+from retention.operators.ranges import RANGE
 from retention.settings import DEFAULTS
 from retention.sources.tables import PANEL_SCHEMA
 
@@ -197,6 +198,14 @@ def test_long_history_matches_sequential_reference(spark, ranges, spread):
                 assert actual == value, (row_id, column, actual, value)
 
 
+def test_large_panels_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("retention.operators.ranges.ROWS_IN_A_TASK", 3)
+    session_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    clean = P.clean_panel(_long_history(spark))  # 41 rows and a copy
+    assert clean.select(RANGE).distinct().count() > session_parts
+    assert P.ordered_rows(clean).rdd.getNumPartitions() == 14 > session_parts
+
+
 def test_features_do_not_depend_on_input_order(spark):
     panel = _long_history(spark)
     shuffled = panel.orderBy(F.rand(7)).repartition(5)
