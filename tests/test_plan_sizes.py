@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+import pytest
 from pyspark.sql import functions as F
 
 from retention.plans import features, modeling, quality
@@ -36,3 +37,16 @@ def test_panel_checks_count_no_distinct_rows(spark):
 def test_monthly_summary_drops_copies_without_sorting(spark, tmp_path):
     spark.createDataFrame([], PANEL_SCHEMA).write.parquet(f"{tmp_path}/account_history.parquet")
     assert "SortAggregate" not in plan_of(quality.monthly_panel_summary(spark, str(tmp_path)))
+
+
+def test_refresh_works_out_the_touched_rows_once(spark, monkeypatch):
+    class Read(Exception):
+        pass
+
+    def features_of(rows, settings):
+        raise Read(plan_of(rows))
+
+    monkeypatch.setattr(quality.P, "panel_features", features_of)
+    with pytest.raises(Read) as read:
+        quality.refresh_changed_customers(spark, data_dir())
+    assert "Exchange" not in str(read.value)
