@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 
 import pytest
 from panels import EDGE_ROWS, edge_panel
@@ -127,3 +128,19 @@ def test_numbers_with_a_line_break_are_invalid(spark):
     line = {"source_file": "f", "line_no": 1, "arrived_at": dt.datetime(2024, 3, 2), "row_id": "12\n", "customer_id": "1", "date": "2024-01-01\n", "issuing_date": "", "transaction_amount": "1.5\n", "plan_type": "Basic", "churn": "0"}
     parsed = D.parsed_lines(spark.createDataFrame([line])).first()
     assert sorted(parsed["failed"]) == ["date", "row_id", "transaction_amount"]
+
+
+def test_models_of_both_splits_are_trained_at_the_same_time(monkeypatch):
+    class Met(Exception):
+        pass
+
+    both = threading.Barrier(2)
+
+    def train(*_, **__):
+        both.wait(timeout=20)
+        raise Met
+
+    monkeypatch.setattr(MO.FE, "model_table_frame", lambda *_: None)
+    monkeypatch.setattr(MO, "trained_model_dir", train)
+    with pytest.raises(Met):
+        MO.row_vs_customer_split(None, "unused")
