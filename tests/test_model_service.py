@@ -69,6 +69,17 @@ def test_retraining_judges_both_models_on_the_delivered_panel(spark):
     assert table["current"]["n"] > MO.split_rows(spark, folder, SMALL).where("is_test = 1 AND churn IS NOT NULL").count()
 
 
+def test_a_missing_current_model_is_trained_beside_the_new_one(spark, monkeypatch):
+    together, train = threading.Barrier(2, timeout=120), MO._train_on
+
+    def waiting(*given):
+        together.wait()
+        return train(*given)
+
+    monkeypatch.setattr(MO, "_train_on", waiting)
+    assert MO.retrain_after_delivery(spark, data_dir("sf0.001"), DEFAULTS.replace(num_trees=1)).count() == 2
+
+
 def test_other_settings_have_a_service_of_their_own(spark, tmp_path):
     edge_panel(spark).write.parquet(f"{tmp_path}/account_history.parquet")
     MO.put_into_service(spark, str(tmp_path), "any/model-1", SMALL)
