@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import statistics
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,3 +32,14 @@ def test_tuning_equals_a_fit_for_each_size(spark):
     assert (found["mean_mcc"], found["std_mcc"]) == pytest.approx((statistics.mean(folds), statistics.pstdev(folds)), abs=1e-12)
     order = sorted(table.values(), key=lambda r: (-r["mean_mcc"], r["num_trees"], r["max_depth"]))
     assert [r["best"] for r in order] == [1, 0, 0, 0]
+
+
+def test_all_models_are_fitted_at_the_same_time(spark, monkeypatch):
+    together, fit = threading.Barrier(6, timeout=120), M.fit_pipeline
+
+    def waiting(*given):
+        together.wait()
+        return fit(*given)
+
+    monkeypatch.setattr(M, "fit_pipeline", waiting)
+    assert MO.tune_boosted_trees(spark, data_dir("sf0.001"), folds=3, sizes=(1,)).count() == 2
